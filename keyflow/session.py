@@ -23,6 +23,7 @@ def local_session(app_name: str = "keyflow", cores: str = "*", shuffle_partition
     """A local session for development and tests (no UI)."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g"))
     for k, v in {**BASE_CONF, **(extra or {})}.items():
