@@ -21,6 +21,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # --- type descriptions ------------------------------------------------------
 
@@ -76,6 +77,40 @@ def record_fields(schema: Any) -> list[dict]:
     return s["fields"]
 
 
+def avro_type_of(dtype: T.DataType) -> Any:
+    """Avro type of a Spark column type (flat shapes only)."""
+    if isinstance(dtype, T.StringType):
+        return "string"
+    if isinstance(dtype, T.LongType):
+        return "long"
+    if isinstance(dtype, T.IntegerType):
+        return "int"
+    if isinstance(dtype, T.BooleanType):
+        return "boolean"
+    if isinstance(dtype, T.BinaryType):
+        return "bytes"
+    if isinstance(dtype, T.TimestampType):
+        return {"type": "long", "logicalType": "timestamp-millis"}
+    raise NotImplementedError(f"{dtype.simpleString()} needs the spark-avro package")
+
+
+def record_schema_of(schema: T.StructType, name: str) -> dict:
+    """Avro record schema of a table: nullable columns become unions with
+    null (null first, default null), timestamps ``timestamp-millis``."""
+    fields = []
+    for f in schema.fields:
+        t = avro_type_of(f.dataType)
+        fields.append({"name": f.name, "type": ["null", t], "default": None} if f.nullable
+                      else {"name": f.name, "type": t})
+    return {"type": "record", "name": name, "fields": fields}
+
+
+def same_fields(a: Any, b: Any) -> bool:
+    """Two record schemas with the same field names and types, in order."""
+    fa, fb = parse_schema(a)["fields"], parse_schema(b)["fields"]
+    return [(f["name"], f["type"]) for f in fa] == [(f["name"], f["type"]) for f in fb]
+
+
 # --- encoding ---------------------------------------------------------------
 
 def _hex_byte(b: Column) -> Column:

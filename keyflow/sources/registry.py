@@ -72,6 +72,15 @@ class Registry:
                 return s
         return None
 
+    def find_record(self, subject: str, schema: Any) -> Schema | None:
+        """The subject's record schema with the same fields (names and types
+        in order), whatever its record name and namespace."""
+        from keyflow.functions.avro import same_fields
+        for s in self.subject(subject):
+            if isinstance(s.schema, dict) and s.schema.get("type") == "record" and same_fields(s.schema, schema):
+                return s
+        return None
+
     def register(self, subject: str, schema: Any) -> Schema:
         """The schema's registered entry, adding it (next id, next version)
         when the subject does not hold it yet."""
