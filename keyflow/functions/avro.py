@@ -235,8 +235,6 @@ class _Decoder:
     def __post_init__(self):
         self.pending: dict[str, str] = {}
         self.body_ref = f"`{self.body}`"
-        self.bytes = self.put(
-            f"transform(regexp_extract_all(hex({self.body_ref}), '(..)', 1), x -> cast(conv(x, 16, 10) as int))")
 
     def put(self, sql: str) -> str:
         if any(name in sql for name in self.pending):
@@ -256,12 +254,15 @@ class _Decoder:
     def size(self) -> str:
         return f"octet_length({self.body_ref})"
 
-    def byte(self, pos: str, k: int = 0) -> str:
-        # Unsigned byte at 0-based pos + k; null past the end or for a null pos.
-        return f"get({self.bytes}, cast({pos} + {k} as int))"
+    def byte(self, pos: str) -> str:
+        # Unsigned byte at 0-based pos; null past the end or for a null pos.
+        return f"cast(conv(hex(substr({self.body_ref}, {pos} + 1, 1)), 16, 10) as int)"
 
     def varint(self, pos: str, max_bytes: int) -> tuple[str, str]:
-        bs = [self.byte(pos, k) for k in range(max_bytes)]
+        # The next bytes as hex digits (at most max_bytes): each byte is then
+        # two characters of a short string, so lookups stay small and fast.
+        window = self.put(f"hex(substr({self.body_ref}, {pos} + 1, {max_bytes}))")
+        bs = [f"cast(conv(substr({window}, {2 * k + 1}, 2), 16, 10) as int)" for k in range(max_bytes)]
         cases = " ".join(f"WHEN {b} IS NULL THEN NULL WHEN {b} < 128 THEN {k + 1}" for k, b in enumerate(bs))
         length = self.put(f"CASE {cases} ELSE NULL END")
         terms = [f"cast({bs[0]} & 127 as bigint)"] + [

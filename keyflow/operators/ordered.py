@@ -54,15 +54,19 @@ def _inside(p: Prefix, w) -> Column:
     raise ValueError(p.kind)
 
 
-def _slice_total(p: Prefix, order_key: Column) -> Column:
+def _slice_total(p: Prefix) -> Column:
+    """The slice's whole aggregate, read off its last row: the prefix before
+    that row combined with the row itself."""
+    inside = F.col(f"__in_{p.name}")
     if p.kind == "count":
-        return F.count(F.lit(1))
+        return F.col("__size")
     if p.kind == "sum":
-        return F.sum(p.value)
+        return F.when(inside.isNull() & p.value.isNull(), F.lit(None)).otherwise(
+            F.coalesce(inside, F.lit(0)) + F.coalesce(p.value, F.lit(0)))
     if p.kind == "max":
-        return F.max(p.value)
+        return F.greatest(inside, p.value)
     if p.kind == "last":
-        return F.max_by(p.value, F.when(p.value.isNotNull(), order_key))
+        return F.coalesce(p.value, inside)
     raise ValueError(p.kind)
 
 
@@ -95,15 +99,18 @@ def prefix_before(df: DataFrame, keys: list[str], order: list[str], slice_col: C
     """
     base = df.where(_all_not_null(keys)).withColumn(SLICE, slice_col)
     part = [*keys, SLICE]
-    order_key = F.struct(*[F.col(c) for c in order])
-    before_row = (Window.partitionBy(*part).orderBy(*order)
-                  .rowsBetween(Window.unboundedPreceding, -1))
-    inside = base
+    in_slice = Window.partitionBy(*part).orderBy(*order)
+    before_row = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    inside = base.withColumns({"__pos": F.row_number().over(in_slice),
+                               "__size": F.count(F.lit(1)).over(Window.partitionBy(*part))})
     for p in prefixes:
         inside = inside.withColumn(f"__in_{p.name}", _inside(p, before_row))
 
-    summary = base.groupBy(*part).agg(
-        *[_slice_total(p, order_key).alias(f"__tot_{p.name}") for p in prefixes])
+    # One summary row per (key, slice), read off the slice's last row: no
+    # aggregate and no exchange of its own, so the input is computed and
+    # shuffled once for both uses.
+    summary = inside.where(F.col("__pos") == F.col("__size")).select(
+        *part, *[_slice_total(p).alias(f"__tot_{p.name}") for p in prefixes])
     earlier = (Window.partitionBy(*keys).orderBy(SLICE)
                .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.select(
@@ -114,7 +121,7 @@ def prefix_before(df: DataFrame, keys: list[str], order: list[str], slice_col: C
     for p in prefixes:
         joined = joined.withColumn(
             p.name, _combine(p, F.col(f"__in_{p.name}"), F.col(f"__pre_{p.name}")))
-    return joined.drop(SLICE, *[f"__in_{p.name}" for p in prefixes],
+    return joined.drop(SLICE, "__pos", "__size", *[f"__in_{p.name}" for p in prefixes],
                        *[f"__pre_{p.name}" for p in prefixes])
 
 

@@ -121,11 +121,14 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool =
 def distinct_records(df: DataFrame) -> DataFrame:
     """Drop redelivered copies: one row per ``(partition, offset)``.
 
-    Copies are equal in every column, so keeping any one is exact.  The shuffle
-    hashes on ``(partition, offset)``, which is spread evenly however skewed
-    the keys are, and the partial aggregate removes local copies before it.
+    Copies are equal in every column, so keeping any one is exact.  The
+    records are hashed on ``(partition, offset)`` first, which spreads them
+    evenly however skewed the keys are.  Copies are rare, so a map-side
+    partial aggregate would remove little; it would also have to sort every
+    scan split (string and binary columns rule out hash aggregation).  After
+    the exchange one sort per task serves the whole deduplication.
     """
-    return df.dropDuplicates(RECORD_ID)
+    return df.repartition(*RECORD_ID).dropDuplicates(RECORD_ID)
 
 
 def distinct_stream_records(df: DataFrame, delay: str = "1 day") -> DataFrame:
