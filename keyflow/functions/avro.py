@@ -356,6 +356,53 @@ def decode_record(df: DataFrame, body: str, schema: Any, prefix: str,
     return out, values, ok_col
 
 
+def decode_versions(df: DataFrame, body: str, schema_id: str, schemas: dict[int, Any],
+                    prefix: str) -> tuple[DataFrame, dict[int, dict[str, Column]], dict[int, Column]]:
+    """Decode each row's body under the writer schema its ``schema_id``
+    names, for several record schemas at once.
+
+    Writer versions usually extend one another, so the schemas form a trie
+    on their leading fields: a field shared by several versions (same name
+    and type at the same place) is decoded once for all of them.  Returns
+    the DataFrame with helper columns, per schema id the field columns, and
+    per schema id an ``ok`` column (whole body decoded, nothing left over).
+    """
+    fields = {sid: record_fields(s) for sid, s in schemas.items()}
+    dec = _Decoder(df, body, prefix)
+    ids = sorted(fields)
+    sid_ref = f"`{schema_id}`"
+    root = dec.put(f"CASE WHEN {sid_ref} IN ({', '.join(map(str, ids))}) AND {dec.body_ref} IS NOT NULL THEN 0L END")
+    values: dict[int, dict[str, str]] = {sid: {} for sid in ids}
+    ends: dict[int, str] = {}
+
+    def walk(active: list[int], depth: int, pos: str) -> None:
+        groups: dict[str, list[int]] = {}
+        for sid in active:
+            if depth == len(fields[sid]):
+                ends[sid] = pos
+            else:
+                f = fields[sid][depth]
+                groups.setdefault(json.dumps([f["name"], f["type"]], sort_keys=True), []).append(sid)
+        for members in groups.values():
+            f = fields[members[0]][depth]
+            start = pos if len(members) == len(active) else dec.put(
+                f"CASE WHEN {sid_ref} IN ({', '.join(map(str, members))}) THEN {pos} END")
+            v, nxt = dec.read(f["type"], start)
+            v = dec.put(v)
+            nxt = dec.put(nxt)
+            for sid in members:
+                values[sid][f["name"]] = v
+            walk(members, depth + 1, nxt)
+
+    walk(ids, 0, root)
+    oks = {sid: dec.put(f"({ends[sid]} = {dec.size})") for sid in ids}
+    out = dec.flush()
+    ok_cols = {sid: F.col(ok.strip("`")) for sid, ok in oks.items()}
+    cols = {sid: {k: F.when(ok_cols[sid], F.col(v.strip("`"))) for k, v in vals.items()}
+            for sid, vals in values.items()}
+    return out, cols, ok_cols
+
+
 def decode_primitive(df: DataFrame, body: str, t: Any, prefix: str,
                      when: Column | None = None) -> tuple[DataFrame, Column, Column]:
     """Decode a body holding one primitive value (a key schema such as

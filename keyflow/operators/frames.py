@@ -68,15 +68,15 @@ def decode_frames(df: DataFrame, registry: Registry, topic: str, key: str = "key
     writers_with: dict[str, list[int]] = {}
     per_field: dict[str, Column] = {}
     value_ok = F.lit(None).cast("boolean")
-    for s in value_schemas:
-        out, values, ok = A.decode_record(out, "__vbody", s.schema, f"__v{s.id}",
-                                          when=F.col("__vid") == s.id)
-        for f in A.record_fields(s.schema):
-            fields.setdefault(f["name"], A.spark_type(f["type"]))
-            writers_with.setdefault(f["name"], []).append(s.id)
-            prev = per_field.get(f["name"], F.lit(None).cast(fields[f["name"]]))
-            per_field[f["name"]] = F.when(F.col("__vid") == s.id, values[f["name"]]).otherwise(prev)
-        value_ok = F.when(F.col("__vid") == s.id, ok).otherwise(value_ok)
+    if value_schemas:
+        out, by_id, oks = A.decode_versions(out, "__vbody", "__vid", {s.id: s.schema for s in value_schemas}, "__v")
+        for s in value_schemas:
+            for f in A.record_fields(s.schema):
+                fields.setdefault(f["name"], A.spark_type(f["type"]))
+                writers_with.setdefault(f["name"], []).append(s.id)
+                prev = per_field.get(f["name"], F.lit(None).cast(fields[f["name"]]))
+                per_field[f["name"]] = F.when(F.col("__vid") == s.id, by_id[s.id][f["name"]]).otherwise(prev)
+            value_ok = F.when(F.col("__vid") == s.id, oks[s.id]).otherwise(value_ok)
 
     versions = F.lit(None).cast("int")
     for s in value_schemas:

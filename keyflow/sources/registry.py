@@ -1,7 +1,7 @@
 """The schema registry table ``(id, subject, version, schema_json)``.
 
 The registry holds one row per registered schema version; it is small and
-does not grow with the data, so it is read on the driver while a job is
+does not grow with the data, so it is read on the Spark driver while a job is
 planned, and each writer schema becomes one branch of the decoding plan.
 """
 

@@ -2,7 +2,7 @@ import pandas as pd
 import pytest
 
 from keyflow.plans import frames as FR
-from tests import avro_reference as R
+from tests import avro_plain as R
 from tests.conftest import duck
 
 ID = ["partition", "offset"]
@@ -17,7 +17,7 @@ def same_bytes(a, b):
 
 
 @pytest.fixture(scope="module")
-def reference(odd):
+def expected_frames(odd):
     raw = duck(odd, 'SELECT DISTINCT partition, "offset", ts, key, value FROM user_frames')
     schemas = R.load_schemas(duck(odd, "SELECT * FROM schemas").to_dict("records"))
     keys = {i: s for i, (subj, _, s) in schemas.items() if subj == "user-frames-key"}
@@ -31,8 +31,8 @@ def reference(odd):
     return pd.DataFrame(rows), schemas
 
 
-def test_frame_validation(spark, odd, reference):
-    ref, _ = reference
+def test_frame_validation(spark, odd, expected_frames):
+    ref, _ = expected_frames
     got = FR.frame_validation(spark, odd).toPandas()
     m = got.merge(ref, on=ID, suffixes=("", "_ref"))
     assert len(m) == len(ref) == len(got)
@@ -41,8 +41,8 @@ def test_frame_validation(spark, odd, reference):
     assert set(ref.value_status) >= {"ok", "null", "bad_magic"}
 
 
-def test_decode_records(spark, odd, reference):
-    ref, schemas = reference
+def test_decode_records(spark, odd, expected_frames):
+    ref, schemas = expected_frames
     good = ref[ref.key_status.isin(["ok", "null"]) & ref.value_status.isin(["ok", "null"])]
     got = FR.avro_decode_records(spark, odd).toPandas()
     m = got.merge(good, on=ID, suffixes=("", "_ref"))
@@ -58,8 +58,8 @@ def test_decode_records(spark, odd, reference):
             assert r.email == r.value.get("email")
 
 
-def test_reader_schema_defaults(spark, odd, reference):
-    ref, _ = reference
+def test_reader_schema_defaults(spark, odd, expected_frames):
+    ref, _ = expected_frames
     good = ref[ref.key_status.isin(["ok", "null"]) & (ref.value_status == "ok")]
     got = FR.avro_decode_reader_schema(spark, odd).toPandas()
     m = got.merge(good, on=ID, suffixes=("", "_ref"))
@@ -70,8 +70,8 @@ def test_reader_schema_defaults(spark, odd, reference):
         assert r.email == r.value.get("email")
 
 
-def test_frames_per_schema(spark, odd, reference):
-    ref, schemas = reference
+def test_frames_per_schema(spark, odd, expected_frames):
+    ref, schemas = expected_frames
     ok = ref[ref.value_status == "ok"]
     exp = ok.groupby("schema_id").size().to_dict()
     got = FR.frames_per_schema(spark, odd).toPandas()
@@ -91,7 +91,7 @@ def test_primitive_keys_round_trip(spark, small):
         assert same_bytes(a, b)
 
 
-def test_encoders_match_reference_writer(spark, small):
+def test_encoders_match_plain_writer(spark, small):
     recs = duck(small, 'SELECT DISTINCT partition, "offset", key, value FROM user_log')
     enc = FR.avro_encode_records(spark, small).toPandas().merge(recs, on=ID)
     pub = FR.publish_records(spark, small).toPandas().merge(recs, on=ID)
@@ -108,14 +108,14 @@ def test_encoders_match_reference_writer(spark, small):
         assert same_bytes(r.value_frame, want)
 
 
-def _decoded_pdf(reference):
-    ref, _ = reference
+def _decoded_pdf(expected_frames):
+    ref, _ = expected_frames
     good = ref[ref.key_status.isin(["ok", "null"]) & ref.value_status.isin(["ok", "null"])]
     return good[good.key.notna()].copy()
 
 
-def test_decoded_latest_table(spark, odd, reference):
-    good = _decoded_pdf(reference)
+def test_decoded_latest_table(spark, odd, expected_frames):
+    good = _decoded_pdf(expected_frames)
     win = good.sort_values(["offset", "partition"]).groupby("key").tail(1)
     win = win[win.value.notna()]
     got = FR.decoded_latest_table(spark, odd).toPandas()
@@ -124,8 +124,8 @@ def test_decoded_latest_table(spark, odd, reference):
     assert (m.offset == m.offset_ref).all() and (m.name == m.value.map(lambda v: v["name"])).all()
 
 
-def test_framed_stream_table_enrich(spark, odd, reference):
-    good = _decoded_pdf(reference).sort_values(["key", "offset", "partition"])
+def test_framed_stream_table_enrich(spark, odd, expected_frames):
+    good = _decoded_pdf(expected_frames).sort_values(["key", "offset", "partition"])
     good["prev"] = good.groupby("key")["value"].shift(1)
     exp = good[good.value.notna() & good.prev.notna()]
     got = FR.framed_stream_table_enrich(spark, odd, slice_offsets=16).toPandas()

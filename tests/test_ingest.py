@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from keyflow.plans import ingest as I
-from tests import avro_reference as R
+from tests import avro_plain as R
 from tests.conftest import assert_same_rows, duck
 
 
