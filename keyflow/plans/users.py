@@ -46,13 +46,19 @@ def dedupe_redelivered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records(spark, tables_dir).select(*ENVELOPE)
 
 
-def dedupe_report(raw: DataFrame) -> tuple[DataFrame, "F.Observation"]:
-    """Deduplicated records plus an observation of how many copies were
-    removed; the numbers are filled in when the result is first computed."""
+def dedupe_report(raw: DataFrame):
+    """Deduplicated records plus an observation of the rows read and the
+    records kept; copies removed = rows - records.  The numbers are filled
+    in when the result is first computed (no extra pass over the data)."""
     from pyspark.sql import Observation
-    seen = Observation("redelivered")
-    counted = raw.observe(seen, F.count(F.lit(1)).alias("rows"))
-    return distinct_records(counted), seen
+    read, kept = Observation("rows_read"), Observation("records_kept")
+    counted = raw.observe(read, F.count(F.lit(1)).alias("rows"))
+    out = distinct_records(counted).observe(kept, F.count(F.lit(1)).alias("records"))
+
+    def copies_removed() -> int:
+        return read.get["rows"] - kept.get["records"]
+
+    return out, copies_removed
 
 
 def topic_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,6 +374,14 @@ FROM {_ON_TIME} l JOIN {_ON_TIME} r
   ON l.key = r.key AND abs(epoch_ms(l.ts) - epoch_ms(r.ts)) <= 300000
 """
 
+LATE_RECORD_COUNT_SQL = f"""
+SELECT count(*) FILTER (WHERE ts < stream_time - INTERVAL 24 HOUR)::BIGINT AS dropped FROM {_LATE_FLAGS}
+"""
+
+FN_FIELD_AS_STRING_SQL = f"""
+SELECT partition, "offset", value.name AS text FROM {DISTINCT_USER_LOG}
+"""
+
 WINDOWED_KEY_ANOMALIES_SQL = f"""
 SELECT key, time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
        time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 1 MINUTE AS window_end,

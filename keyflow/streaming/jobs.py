@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.functions.labels import pair_label
+from keyflow.functions.labels import java_concat, pair_label
 from keyflow.operators.joins import interval_join
 from keyflow.operators.tables import latest_by_key
 from keyflow.plans.users import action_lines, print_lines
@@ -54,13 +54,17 @@ def word_counts_stream(spark: SparkSession, topic_dir: str, max_files_per_trigge
 def publish_word_counts(spark: SparkSession, topic_dir: str, output_dir: str, checkpoint: str,
                         name: str = "word_count", max_files_per_trigger: int | None = None,
                         glob: str | None = None, available_now: bool = True,
-                        processing_time: str | None = "10 seconds", **dedupe) -> StreamingQuery:
+                        processing_time: str | None = "10 seconds",
+                        print_label: str | None = None, **dedupe) -> StreamingQuery:
     """Run the word count and publish every micro-batch's count updates to
     an output topic: ``word, count, key_bytes`` (UTF-8 word),
     ``value_bytes`` (8-byte big-endian count), partitioned by ``batch_id``.
 
     Each batch overwrites only its own partition, so a batch replayed after
-    a failure replaces its earlier output instead of doubling it.
+    a failure replaces its earlier output instead of doubling it.  With
+    ``print_label`` every update is also printed as ``[label]: word, count``
+    on the workers.  The default trigger, ten seconds, is the commit
+    interval: a word's updates within one trigger leave as one row.
     """
     counts = word_counts_stream(spark, topic_dir, max_files_per_trigger, glob, **dedupe)
 
@@ -68,6 +72,9 @@ def publish_word_counts(spark: SparkSession, topic_dir: str, output_dir: str, ch
         (serialize_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(output_dir))
+        if print_label:
+            lines = batch.select(java_concat(f"[{print_label}]: ", F.col("word"), ", ", F.col("count")).alias("line"))
+            _run_partitions(lines, print_partition)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, name, checkpoint, available_now, processing_time)

@@ -51,7 +51,7 @@ def test_word_count_resumes_from_checkpoint(spark, small, scratch_dir):
     assert upd.groupBy("word", "batch_id").count().where("count > 1").count() == 0
     # a new checkpoint replays the whole topic
     out2, ck2 = f"{scratch_dir}/counts2", f"{scratch_dir}/ck2"
-    jobs.publish_word_counts(spark, topic, out2, ck2).awaitTermination()
+    jobs.publish_word_counts(spark, topic, out2, ck2, print_label="word-counts").awaitTermination()
     assert _rows(jobs.word_table(spark, out2), ["word", "count"]) == _rows(exp, ["word", "count"])
     typed = spark.read.parquet(out2).collect()
     assert all(bytes(r.key_bytes) == r.word.encode() and int.from_bytes(bytes(r.value_bytes), "big") == r["count"]

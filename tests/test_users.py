@@ -26,6 +26,8 @@ CASES = [
     (U.join_table_lookup, U.JOIN_TABLE_LOOKUP_SQL, ID),
     (U.window_pair_counts, U.WINDOW_PAIR_COUNTS_SQL, ["key"]),
     (U.windowed_key_anomalies, U.WINDOWED_KEY_ANOMALIES_SQL, ["key", "window_start"]),
+    (U.late_record_count, U.LATE_RECORD_COUNT_SQL, ["dropped"]),
+    (U.fn_field_as_string, U.FN_FIELD_AS_STRING_SQL, ID),
 ]
 
 
@@ -83,3 +85,11 @@ def test_approx_distinct_keys(spark, medium):
     m = got.merge(exact, on="day")
     assert len(m) == len(exact) == len(got)
     assert ((m.distinct_keys - m.n).abs() <= 0.05 * m.n).all()
+
+
+def test_dedupe_report_counts_copies(spark, odd):
+    from keyflow.sources.topics import user_log
+    out, copies_removed = U.dedupe_report(user_log(spark, odd))
+    kept = out.count()
+    rows = duck(odd, "SELECT count(*) AS n FROM user_log").n[0]
+    assert copies_removed() == rows - kept > 0
