@@ -114,3 +114,45 @@ def test_self_join_stream_equals_batch(spark, small, scratch_dir):
     jobs.windowed_self_join_stream(spark, staged, out, ck).awaitTermination()
     cols = ["left_partition", "left_offset", "right_partition", "right_offset", "value"]
     assert _rows(spark.read.parquet(out), cols) == _rows(users.windowed_self_join(spark, small), cols)
+
+
+def _run_to(df, path, ck):
+    df.writeStream.format("parquet").option("path", path).option("checkpointLocation", ck) \
+        .outputMode("append").trigger(availableNow=True).start().awaitTermination()
+
+
+def test_count_changelog_stream_equals_batch(spark, small, scratch_dir):
+    from keyflow.streaming.stateful import count_changelog_stream
+    staged = f"{scratch_dir}/users"
+    stage_topic(user_log(spark, small), staged, chunks=3)
+    recs = jobs.user_stream(spark, staged, max_files_per_trigger=1)
+    _run_to(count_changelog_stream(recs), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    cols = ["key", "partition", "offset", "count"]
+    assert _rows(spark.read.parquet(f"{scratch_dir}/out"), cols) == _rows(users.table_to_changelog(spark, small), cols)
+
+
+def test_asof_join_stream_equals_batch(spark, small, scratch_dir):
+    from keyflow.operators.joins import asof_join
+    from keyflow.streaming.stateful import asof_join_stream
+    staged = f"{scratch_dir}/users"
+    stage_topic(user_log(spark, small), staged, chunks=1)
+
+    def sides(recs):
+        stream = recs.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
+            "key", "ts", "partition", "offset", F.col("value.name").alias("name"))
+        table = recs.where(F.col("key").isNotNull()).select(
+            "key", "ts", "partition", "offset", F.col("value.name").alias("name"),
+            F.col("value").isNull().alias("tombstone"))
+        return stream, table
+
+    s, t = sides(jobs.user_stream(spark, staged))
+    out = asof_join_stream(s, t, ["key", "ts", "partition", "offset", "name"], ["partition", "name", "tombstone"])
+    _run_to(out, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    got = spark.read.parquet(f"{scratch_dir}/out")
+    bs, bt = sides(distinct_records(user_log(spark, small)))
+    batch = asof_join(bs, bt, ["partition", "offset", "name", "tombstone"], slice_seconds=600)
+    v = F.col("table_version")
+    batch = batch.where(v.isNotNull() & ~v.tombstone).select(
+        "partition", "offset", v.offset.alias("table_offset"), v.getField("name").alias("table_name"))
+    cols = ["partition", "offset", "table_offset", "table_name"]
+    assert _rows(got, cols) == _rows(batch, cols)
