@@ -115,7 +115,8 @@ def fail_on_bad_frames(decoded: Decoded) -> DataFrame:
     msg = F.concat(F.lit("bad frame at partition "), F.col("partition").cast("string"),
                    F.lit(" offset "), F.col("offset").cast("string"), F.lit(": key "),
                    F.col("key_status"), F.lit(", value "), F.col("value_status"))
-    return decoded.df.withColumn("__strict", F.when(bad, F.raise_error(msg))).drop("__strict")
+    # A filter every row must pass (a dropped column would be pruned away).
+    return decoded.df.where(F.when(bad, F.raise_error(msg)).isNull())
 
 
 def resolve_to_reader(decoded: Decoded, reader_schema) -> list[Column]:
