@@ -179,3 +179,43 @@ def current_table(spark: SparkSession, output_dir: str) -> DataFrame:
     cols = [c for c in upd.columns if c != "batch_id"]
     latest = upd.groupBy("key").agg(F.max_by(F.struct(*cols), "batch_id").alias("w")).select("w.*")
     return latest.where(F.col("value").isNotNull())
+
+
+def stream_table_enrich_stream(spark: SparkSession, topic_dir: str, table_topic_dir: str, output_dir: str,
+                               checkpoint_dir: str, print_action: Callable[[Iterable], None] | None = print_partition,
+                               name: str = "stream_table_enrich", available_now: bool = True,
+                               **opts) -> list[StreamingQuery]:
+    """The enrichment pipeline as two named streams: the user topic is
+    copied to a table topic, and that topic is read as the latest-value
+    table each record is joined to (the key's preceding record).  Joined
+    records are written per micro-batch (``left_name``, ``right_name``,
+    ``value = left=..., right=...``) and, with ``print_action``, printed on
+    the workers as ``key => kskt=>value``.  Each stream keeps its own
+    checkpoint below ``checkpoint_dir``; rerunning both continues from them.
+    """
+    from keyflow.plans.users import enrich_print_lines
+    from keyflow.streaming.stateful import previous_value_stream
+
+    copy = copy_to_topic(spark, topic_dir, table_topic_dir, f"{checkpoint_dir}/copy", name=f"{name}_copy",
+                         available_now=available_now, **opts)
+    if available_now:
+        copy.awaitTermination()
+    # The copy topic is read without a per-trigger file cap: each copy batch
+    # lands as several files, and a key's records must arrive in order.
+    table_side = read_stream(spark, table_topic_dir, USER_LOG_SCHEMA)
+    joined = previous_value_stream(table_side).withColumn(
+        "value", pair_label(F.col("left_name"), F.col("right_name")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(output_dir))
+            if print_action is not None:
+                _run_partitions(enrich_print_lines(batch), print_action)
+        finally:
+            batch.unpersist()
+
+    writer = joined.writeStream.outputMode("append").foreachBatch(write)
+    return [copy, _start(writer, name, f"{checkpoint_dir}/join", available_now, None)]

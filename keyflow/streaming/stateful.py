@@ -114,3 +114,37 @@ def asof_join_stream(stream: DataFrame, table: DataFrame, stream_cols: list[str]
 
     return both.groupBy("key").applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def previous_value_stream(records: DataFrame, key: str = "key") -> DataFrame:
+    """Each record with non-null key and value beside the value of its key's
+    preceding record, when that record exists and is not a tombstone (the
+    stream joined to the latest-value table of the same topic).  State: the
+    key's latest record (its name and whether it was a tombstone).
+
+    Output: ``partition, offset, key, ts, left_name, right_name``.
+    """
+    rows = records.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), "partition", "offset", "ts",
+        F.col("value.name").alias("name"), F.col("value").isNull().alias("tombstone"))
+    out_schema = ("partition int, offset bigint, key string, ts timestamp, "
+                  "left_name string, right_name string")
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches)).sort_values(["offset", "partition"]).reset_index(drop=True)
+        prev_name = pdf["name"].shift(1)
+        prev_tomb = pdf["tombstone"].shift(1)
+        if state.exists:
+            prev_name.iloc[0], prev_tomb.iloc[0] = state.get
+        # a preceding record exists and is not a tombstone (no record: NaN)
+        has_prev = ~prev_tomb.fillna(True).astype(bool)
+        keep = has_prev.values & ~pdf["tombstone"].astype(bool).values
+        out = pd.DataFrame({"partition": pdf["partition"][keep], "offset": pdf["offset"][keep],
+                            "key": pdf["key"][keep], "ts": pdf["ts"][keep],
+                            "left_name": pdf["name"][keep], "right_name": prev_name[keep]})
+        last = pdf.iloc[-1]
+        state.update((_plain(last["name"]), bool(last["tombstone"])))
+        yield out
+
+    return rows.groupBy("key").applyInPandasWithState(
+        step, out_schema, "name string, tombstone boolean", "append", GroupStateTimeout.NoTimeout)

@@ -156,3 +156,15 @@ def test_asof_join_stream_equals_batch(spark, small, scratch_dir):
         "partition", "offset", v.offset.alias("table_offset"), v.getField("name").alias("table_name"))
     cols = ["partition", "offset", "table_offset", "table_name"]
     assert _rows(got, cols) == _rows(batch, cols)
+
+
+def test_stream_table_enrich_pipeline(spark, small, scratch_dir):
+    staged = f"{scratch_dir}/users"
+    stage_topic(user_log(spark, small), staged, chunks=3)
+    queries = jobs.stream_table_enrich_stream(spark, staged, f"{scratch_dir}/table_topic", f"{scratch_dir}/out",
+                                              f"{scratch_dir}/ck", print_action=None, max_files_per_trigger=1)
+    for q in queries:
+        q.awaitTermination()
+    cols = ["partition", "offset", "key", "left_name", "right_name", "value"]
+    got = spark.read.parquet(f"{scratch_dir}/out")
+    assert _rows(got, cols) == _rows(users.stream_table_enrich(spark, small), cols)
