@@ -121,11 +121,16 @@ def fail_on_bad_frames(decoded: Decoded) -> DataFrame:
 
 def resolve_to_reader(decoded: Decoded, reader_schema) -> list[Column]:
     """Columns of the reader schema: a field the writer has is read (and cast
-    to the reader's type); one it lacks takes the reader's default."""
+    to the reader's type); one it lacks takes the reader's default.  A reader
+    field without a default that some writer lacks cannot be resolved."""
     cols = []
+    writers = set().union(*decoded.writers_with.values()) if decoded.writers_with else set()
     for f in A.record_fields(reader_schema):
         name, typ = f["name"], A.spark_type(f["type"])
         has = decoded.writers_with.get(name, [])
+        if "default" not in f and writers - set(has):
+            raise ValueError(f"reader field {name!r} has no default and writers "
+                             f"{sorted(writers - set(has))} lack it")
         from_writer = F.col(name).cast(typ) if name in decoded.fields else F.lit(None).cast(typ)
         default = A.default_literal(f) if "default" in f else F.lit(None).cast(typ)
         cols.append(F.when(F.col("schema_id").isin(*has) if has else F.lit(False), from_writer)

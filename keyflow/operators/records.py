@@ -44,11 +44,9 @@ def flat_map_values(df: DataFrame, values_fn: Callable[[Column], Column],
     return df.select(*rest, F.posexplode(values_fn(F.col("value"))).alias(pos, out))
 
 
-def value_to_key(df: DataFrame, fields: Sequence[str], value_cols: Sequence[str] | None = None) -> DataFrame:
-    """Key becomes a struct of the named value fields.
-
-    For database rows the value is the row itself, so ``value_cols`` names the
-    row columns (the default: ``fields`` are top-level columns)."""
+def value_to_key(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Key becomes a struct of the named value fields.  For database rows the
+    value is the row itself, so the fields are the row's columns."""
     return df.withColumn("key", F.struct(*[F.col(f) for f in fields]))
 
 

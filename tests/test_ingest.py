@@ -1,4 +1,3 @@
-import datetime as dt
 import json
 
 import pandas as pd
@@ -30,7 +29,6 @@ def test_value_to_key(spark, small):
 
 
 def test_strict_cursor_check_fails(spark, small):
-    from pyspark.errors import PySparkException
     with pytest.raises(Exception):
         I.cursor_null_check(spark, small, strict=True).collect()
 
