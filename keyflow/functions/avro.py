@@ -222,9 +222,9 @@ class _Decoder:
 
     Expressions are written as SQL text (one parse per column instead of one
     JVM call per expression node) and each position is materialized in its
-    own column, so expressions do not nest across fields.  Columns are added
-    in batches: a batch becomes one projection only when a new expression
-    refers to a column still pending.
+    own column, so expressions do not nest across fields.  Columns come in
+    levels (a new level starts when an expression refers to a column of the
+    current one), and all levels become one nested query, analyzed once.
     """
 
     df: DataFrame
@@ -234,20 +234,30 @@ class _Decoder:
 
     def __post_init__(self):
         self.pending: dict[str, str] = {}
+        self.levels: list[dict[str, str]] = []
         self.body_ref = f"`{self.body}`"
 
     def put(self, sql: str) -> str:
         if any(name in sql for name in self.pending):
-            self.flush()
+            self.levels.append(self.pending)
+            self.pending = {}
         name = f"{self.prefix}__{self.n}__"
         self.n += 1
         self.pending[name] = sql
         return f"`{name}`"
 
     def flush(self) -> DataFrame:
+        """Add all pending columns as one nested query, analyzed once."""
         if self.pending:
-            self.df = self.df.withColumns({k: F.expr(v) for k, v in self.pending.items()})
+            self.levels.append(self.pending)
             self.pending = {}
+        if self.levels:
+            query = "SELECT * FROM {df}"
+            for level in self.levels:
+                cols = ", ".join(f"{expr} AS `{name}`" for name, expr in level.items())
+                query = f"SELECT *, {cols} FROM ({query})"
+            self.df = self.df.sparkSession.sql(query, df=self.df)
+            self.levels = []
         return self.df
 
     @property
