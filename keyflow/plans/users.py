@@ -221,32 +221,35 @@ def windowed_self_join(spark: SparkSession, tables_dir: str, within_ms: int = JO
     return _pairs(distinct_records(kept), within_ms)
 
 
-def window_pair_counts(spark: SparkSession, tables_dir: str, within_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+def window_pair_counts(spark: SparkSession, tables_dir: str, within_ms: int = JOIN_WINDOW_MS,
+                       slice_ms: int = 60_000) -> DataFrame:
     """Per key, the records and the number of windowed self-join pairs,
     counted without forming the pairs."""
     kept = _live(user_log(spark, tables_dir)).select("partition", "offset", "key", "ts")
-    return interval_pair_counts(distinct_records(kept), within_ms).select("key", "records", "pairs")
+    return interval_pair_counts(distinct_records(kept), within_ms, slice_ms=slice_ms).select(
+        "key", "records", "pairs")
 
 
 LATE_AFTER_SECONDS = 24 * 3600
 
 
-def late_flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_flagged(spark: SparkSession, tables_dir: str, slice_offsets: int = 1 << 18) -> DataFrame:
     recs = records(spark, tables_dir)
-    return flag_late(recs, LATE_AFTER_SECONDS)
+    return flag_late(recs, LATE_AFTER_SECONDS, slice_offsets)
 
 
-def stream_late_records(spark: SparkSession, tables_dir: str, within_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+def stream_late_records(spark: SparkSession, tables_dir: str, within_ms: int = JOIN_WINDOW_MS,
+                        slice_offsets: int = 1 << 18) -> DataFrame:
     """The windowed self-join without records that arrived more than a day
     behind their partition's stream time."""
-    flagged = late_flagged(spark, tables_dir)
+    flagged = late_flagged(spark, tables_dir, slice_offsets)
     kept = _live(flagged.where(~F.col("late"))).select(*ENVELOPE)
     return _pairs(kept, within_ms)
 
 
-def late_record_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def late_record_count(spark: SparkSession, tables_dir: str, slice_offsets: int = 1 << 18) -> DataFrame:
     """One row: the number of records dropped as late."""
-    return late_flagged(spark, tables_dir).agg(F.count_if("late").alias("dropped"))
+    return late_flagged(spark, tables_dir, slice_offsets).agg(F.count_if("late").alias("dropped"))
 
 
 def windowed_key_anomalies(spark: SparkSession, tables_dir: str, window: str = "1 minute",

@@ -93,3 +93,10 @@ def test_dedupe_report_counts_copies(spark, odd):
     kept = out.count()
     rows = duck(odd, "SELECT count(*) AS n FROM user_log").n[0]
     assert copies_removed() == rows - kept > 0
+
+
+def test_fine_slices_give_same_pair_counts_and_lateness(spark, odd):
+    # one-second time slices and 8-offset slices: every key and partition spans many slices
+    assert_same_rows(U.window_pair_counts(spark, odd, slice_ms=1000), duck(odd, U.WINDOW_PAIR_COUNTS_SQL), ["key"])
+    assert_same_rows(U.late_record_count(spark, odd, slice_offsets=8), duck(odd, U.LATE_RECORD_COUNT_SQL),
+                     ["dropped"])
