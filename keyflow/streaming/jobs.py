@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.functions.labels import java_concat, pair_label
+from keyflow.functions.labels import java_concat, pair_label, print_line
 from keyflow.operators.joins import interval_join
 from keyflow.operators.tables import latest_by_key
 from keyflow.plans.users import action_lines, print_lines
@@ -142,19 +142,38 @@ def fan_out(spark: SparkSession, topic_dir: str, checkpoint: str,
 def windowed_self_join_stream(spark: SparkSession, topic_dir: str, output_dir: str, checkpoint: str,
                               within_ms: int = 5 * 60 * 1000, state_delay: str = "24 hours",
                               name: str = "windowed_self_join", available_now: bool = True,
-                              **opts) -> StreamingQuery:
+                              print_label: str | None = None, **opts) -> StreamingQuery:
     """Stream-stream self-join of the user topic: same-key pairs at most
     ``within_ms`` apart, appended once each.  Both sides keep join state for
     ``state_delay`` of event time; rows behind the watermark are dropped and
-    counted in the query progress (``numRowsDroppedByWatermark``)."""
+    counted in the query progress (``numRowsDroppedByWatermark``).
+
+    Pairs go to a file sink (exactly once); with ``print_label`` each
+    micro-batch is instead written to its own ``batch_id`` partition
+    (replays overwrite it) and every pair is also printed on the workers as
+    ``[label]: key, left=..., right=...``."""
     recs = user_stream(spark, topic_dir, **opts).where(F.col("key").isNotNull() & F.col("value").isNotNull())
     side = recs.withWatermark("ts", state_delay).select(
         "key", "partition", "offset", "ts", F.col("value.name").alias("name"))
     pairs = interval_join(side, side, within_ms)
     out = pairs.select("key", "left_partition", "left_offset", "right_partition", "right_offset", "ts",
                        pair_label(F.col("left_name"), F.col("right_name")).alias("value"))
-    writer = out.writeStream.format("parquet").option("path", output_dir).outputMode("append")
-    return _start(writer, name, checkpoint, available_now, None)
+    if print_label is None:
+        writer = out.writeStream.format("parquet").option("path", output_dir).outputMode("append")
+        return _start(writer, name, checkpoint, available_now, None)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch_id").parquet(output_dir))
+            lines = batch.select(print_line(print_label, F.col("key"), F.col("value")).alias("line"))
+            _run_partitions(lines, print_partition)
+        finally:
+            batch.unpersist()
+
+    return _start(out.writeStream.outputMode("append").foreachBatch(write), name, checkpoint, available_now, None)
 
 
 def latest_table_stream(spark: SparkSession, topic_dir: str, output_dir: str, checkpoint: str,

@@ -113,7 +113,11 @@ def test_self_join_stream_equals_batch(spark, small, scratch_dir):
     out, ck = f"{scratch_dir}/pairs", f"{scratch_dir}/ck"
     jobs.windowed_self_join_stream(spark, staged, out, ck).awaitTermination()
     cols = ["left_partition", "left_offset", "right_partition", "right_offset", "value"]
-    assert _rows(spark.read.parquet(out), cols) == _rows(users.windowed_self_join(spark, small), cols)
+    want = _rows(users.windowed_self_join(spark, small), cols)
+    assert _rows(spark.read.parquet(out), cols) == want
+    out2, ck2 = f"{scratch_dir}/pairs2", f"{scratch_dir}/ck2"
+    jobs.windowed_self_join_stream(spark, staged, out2, ck2, print_label="pairs").awaitTermination()
+    assert _rows(spark.read.parquet(out2), cols) == want
 
 
 def _run_to(df, path, ck):
