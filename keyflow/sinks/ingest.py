@@ -73,6 +73,8 @@ class TimestampPoller:
         self._record(k, low, high, "started", None)
         rows = timestamp_poll(self.source.read(self.spark), self.cursor, low, high)
         out = self.transform(rows).withColumn("poll", F.lit(k).cast("bigint"))
+        # Dynamic partition overwrite replaces only this poll's own partition
+        # (left by an interrupted attempt of the same poll), never other polls.
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("poll").parquet(self.output_dir))
         written = self.spark.read.parquet(f"{self.output_dir}/poll={k}").count() if _path_exists(
@@ -113,7 +115,7 @@ def upsert_table(spark: SparkSession, changes: DataFrame, target_dir: str, key:
     target = spark.read.parquet(f"{target_dir}/version={current}") if current is not None else None
     nxt = 0 if current is None else current + 1
     path = f"{target_dir}/version={nxt}"
-    merge_upsert(target, changes, key, version).write.mode("overwrite").parquet(path)
+    merge_upsert(target, changes, key, version).write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -40,10 +40,11 @@ def read_topic_back(spark, path: str) -> DataFrame:
 
 
 def write_lines(df: DataFrame, path: str, line: str = "line", order: list[str] | None = None) -> None:
-    """Write one text line per row.  With ``order`` the rows are globally
-    sorted first (range partitioned, so files and lines follow the order)."""
+    """Write one text line per row to a new folder.  With ``order`` the rows
+    are globally sorted first (range partitioned, so files and lines follow
+    the order)."""
     rows = df.orderBy(*order) if order else df
-    rows.select(F.col(line)).write.mode("overwrite").text(path)
+    rows.select(F.col(line)).write.mode("errorifexists").text(path)
 
 
 def run_action(df: DataFrame, action: Callable[[Iterable], None]) -> None:
@@ -52,8 +53,8 @@ def run_action(df: DataFrame, action: Callable[[Iterable], None]) -> None:
 
 
 def write_quarantine(decoded: DataFrame, path: str) -> None:
-    """Write decoded frames once, split by validity: valid records land in
+    """Write decoded frames once to a new folder, split by validity: valid records land in
     ``<path>/quarantined=false``, records with a bad key or value frame (both
     statuses kept as the reason) in ``<path>/quarantined=true``."""
     ok = F.col("key_status").isin("null", "ok") & F.col("value_status").isin("null", "ok")
-    decoded.withColumn("quarantined", ~ok).write.mode("overwrite").partitionBy("quarantined").parquet(path)
+    decoded.withColumn("quarantined", ~ok).write.mode("errorifexists").partitionBy("quarantined").parquet(path)

@@ -119,3 +119,16 @@ def test_poller_resumes_from_stored_mark(spark, small, scratch_dir):
     assert out.count() == exp.count() == out.exceptAll(exp).count() + exp.count()
     assert out.exceptAll(exp).count() == 0 and exp.exceptAll(out).count() == 0
     assert last == second.high_water_mark()[0]
+
+
+def test_upsert_table_versions(spark, small, scratch_dir):
+    from keyflow.sinks.ingest import latest_version, upsert_table
+    log = I.keyed_log(spark, small).select(*I.COLUMNS, "poll")
+    target = f"{scratch_dir}/target"
+    upsert_table(spark, log.where("poll <= 40"), target, "c1", "update_ts")
+    upsert_table(spark, log.where("poll > 40"), target, "c1", "update_ts")
+    p = upsert_table(spark, log.where("poll > 40"), target, "c1", "update_ts")
+    assert latest_version(spark, target) == 2 and p.endswith("version=2")
+    final = spark.read.parquet(p)
+    assert final.count() == log.count()
+    assert final.subtract(I.ingest_upsert_table(spark, small)).count() == 0
