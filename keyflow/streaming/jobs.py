@@ -192,6 +192,29 @@ def latest_table_stream(spark: SparkSession, topic_dir: str, output_dir: str, ch
     return _start(writer, name, checkpoint, available_now, None)
 
 
+def count_by_key_stream(spark: SparkSession, topic_dir: str, output_dir: str, checkpoint: str,
+                        name: str = "count_by_key", available_now: bool = True, **opts) -> StreamingQuery:
+    """Keep the all-time record count per key current as records arrive
+    (update mode): each micro-batch writes the keys whose count changed."""
+    from keyflow.operators.tables import count_by_key
+
+    counts = count_by_key(user_stream(spark, topic_dir, **opts))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(output_dir))
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(write)
+    return _start(writer, name, checkpoint, available_now, None)
+
+
+def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The count table kept by :func:`count_by_key_stream` (latest per key)."""
+    upd = spark.read.parquet(output_dir)
+    return upd.groupBy("key").agg(F.max_by("count", "batch_id").alias("count"))
+
+
 def current_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """Live keys of the table kept by :func:`latest_table_stream`."""
     upd = spark.read.parquet(output_dir)

@@ -72,6 +72,12 @@ def test_copy_and_table_streams(spark, small, scratch_dir):
     jobs.copy_to_topic(spark, staged, copy_out, ck, max_files_per_trigger=1).awaitTermination()
     assert spark.read.parquet(copy_out).count() == exp.count()
 
+    cnt_out, ck3 = f"{scratch_dir}/counts", f"{scratch_dir}/ck_counts"
+    jobs.count_by_key_stream(spark, staged, cnt_out, ck3, max_files_per_trigger=1).awaitTermination()
+    assert spark.read.parquet(cnt_out).select("batch_id").distinct().count() == 3
+    assert _rows(jobs.current_counts(spark, cnt_out), ["key", "count"]) == \
+        _rows(users.count_by_key(spark, small), ["key", "count"])
+
     tab_out, ck2 = f"{scratch_dir}/table", f"{scratch_dir}/ck_table"
     jobs.latest_table_stream(spark, staged, tab_out, ck2, max_files_per_trigger=1).awaitTermination()
     got = jobs.current_table(spark, tab_out).select("key", F.col("value.name").alias("name"), "partition", "offset")
