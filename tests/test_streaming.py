@@ -178,3 +178,17 @@ def test_stream_table_enrich_pipeline(spark, small, scratch_dir):
     cols = ["partition", "offset", "key", "left_name", "right_name", "value"]
     got = spark.read.parquet(f"{scratch_dir}/out")
     assert _rows(got, cols) == _rows(users.stream_table_enrich(spark, small), cols)
+
+
+def test_batch_updates_equal_real_micro_batches(spark, small, scratch_dir):
+    lines = text_lines(spark, small)
+    block = 256
+    top = lines.agg(F.max("offset")).first()[0]
+    topic = f"{scratch_dir}/topic"
+    for k in range(top // block + 1):
+        lines.where(F.floor(F.col("offset") / block) == k).coalesce(1).write.parquet(f"{topic}/block={k:05d}")
+    out, ck = f"{scratch_dir}/updates", f"{scratch_dir}/ck"
+    jobs.publish_word_counts(spark, topic, out, ck, max_files_per_trigger=1).awaitTermination()
+    got = _rows(jobs.word_updates(spark, out), ["batch_id", "word", "count"])
+    want = _rows(words.word_count_batch_updates(spark, small, offsets_per_batch=block), ["batch_id", "word", "count"])
+    assert got == want
