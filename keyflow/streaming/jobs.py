@@ -176,6 +176,13 @@ def windowed_self_join_stream(spark: SparkSession, topic_dir: str, output_dir: s
     return _start(out.writeStream.outputMode("append").foreachBatch(write), name, checkpoint, available_now, None)
 
 
+def rows_dropped_as_late(query: StreamingQuery) -> int:
+    """Rows a stateful query dropped behind its watermark, summed over the
+    progress reports it still holds (``spark.sql.streaming.numRecentProgresses``)."""
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for p in query.recentProgress for op in p.get("stateOperators", []))
+
+
 def latest_table_stream(spark: SparkSession, topic_dir: str, output_dir: str, checkpoint: str,
                         name: str = "table_latest_by_key", available_now: bool = True, **opts) -> StreamingQuery:
     """Keep the latest-value table current as records arrive: update mode,

@@ -192,3 +192,15 @@ def test_batch_updates_equal_real_micro_batches(spark, small, scratch_dir):
     got = _rows(jobs.word_updates(spark, out), ["batch_id", "word", "count"])
     want = _rows(words.word_count_batch_updates(spark, small, offsets_per_batch=block), ["batch_id", "word", "count"])
     assert got == want
+
+
+def test_late_rows_are_dropped_and_counted(spark, small, scratch_dir):
+    staged = f"{scratch_dir}/users"
+    stage_topic(user_log(spark, small), staged, chunks=4)
+    # a short state delay makes rows arriving in later files fall behind the watermark
+    q = jobs.windowed_self_join_stream(spark, staged, f"{scratch_dir}/pairs", f"{scratch_dir}/ck",
+                                       state_delay="1 minute", max_files_per_trigger=1)
+    q.awaitTermination()
+    dropped = jobs.rows_dropped_as_late(q)
+    assert dropped > 0
+    assert spark.read.parquet(f"{scratch_dir}/pairs").count() < users.windowed_self_join(spark, small).count()
