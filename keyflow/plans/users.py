@@ -259,6 +259,16 @@ def windowed_key_anomalies(spark: SparkSession, tables_dir: str, window: str = "
     return key_window_counts(distinct_records(kept), window, threshold)
 
 
+def hot_keys(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``min_share`` of the topic's live records (non-null
+    key and value, copies once), with their record count and share: the keys
+    that decide slice widths and skew handling."""
+    counts = count_by_key(spark, tables_dir)
+    total = counts.agg(F.sum("count").alias("n")).scalar()
+    share = F.col("count") / total
+    return counts.where(share >= min_share).select("key", "count", share.alias("share"))
+
+
 def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct live keys per UTC day (copies need no removal:
     they repeat a key, never add one)."""
@@ -377,6 +387,11 @@ FROM {_ON_TIME} l JOIN {_ON_TIME} r
   ON l.key = r.key AND abs(epoch_ms(l.ts) - epoch_ms(r.ts)) <= 300000
 """
 
+HOT_KEYS_SQL = f"""
+SELECT key, count, count / sum(count) OVER () AS share FROM ({COUNT_BY_KEY_SQL})
+QUALIFY count / sum(count) OVER () >= 0.01
+"""
+
 LATE_RECORD_COUNT_SQL = f"""
 SELECT count(*) FILTER (WHERE ts < stream_time - INTERVAL 24 HOUR)::BIGINT AS dropped FROM {_LATE_FLAGS}
 """

@@ -28,6 +28,7 @@ CASES = [
     (U.windowed_key_anomalies, U.WINDOWED_KEY_ANOMALIES_SQL, ["key", "window_start"]),
     (U.late_record_count, U.LATE_RECORD_COUNT_SQL, ["dropped"]),
     (U.fn_field_as_string, U.FN_FIELD_AS_STRING_SQL, ID),
+    (U.hot_keys, U.HOT_KEYS_SQL, ["key"]),
 ]
 
 
