@@ -132,3 +132,26 @@ def test_upsert_table_versions(spark, small, scratch_dir):
     final = spark.read.parquet(p)
     assert final.count() == log.count()
     assert final.subtract(I.ingest_upsert_table(spark, small)).count() == 0
+
+
+def test_interrupted_poll_is_rerun_without_doubling(spark, small, scratch_dir):
+    from keyflow.sinks.ingest import TimestampPoller
+    step = 30 * 24 * 3600
+    mk = lambda: TimestampPoller(spark, I.source(small), "update_ts", f"{scratch_dir}/state",
+                                 f"{scratch_dir}/out", I.POLL_START, step)
+    first = mk()
+    first.poll_once()
+    # simulate a crash inside poll 2: its range is recorded and its output written, not committed
+    k, low = first.high_water_mark()
+    high = I.POLL_START + (first.step * (k + 1))
+    first._record(k + 1, low, high, "started", None)
+    from keyflow.sources.jdbc import timestamp_poll
+    from pyspark.sql import functions as F
+    partial = timestamp_poll(I.table(spark, small), "update_ts", low, high).withColumn("poll", F.lit(k + 1).cast("bigint"))
+    partial.write.mode("append").partitionBy("poll").parquet(f"{scratch_dir}/out")
+    second = mk()
+    assert second.high_water_mark()[0] == 1
+    assert second.poll_once() == 2
+    out = spark.read.parquet(f"{scratch_dir}/out")
+    assert out.where("poll = 2").count() == partial.count()
+    assert out.groupBy("c1").count().where("count > 1").count() == 0
