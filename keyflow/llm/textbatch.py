@@ -28,18 +28,22 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text",
                 max_bytes: int = BATCH_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches at about ``max_bytes`` of text; yield rows, bytes and offsets. Null is empty."""
     for batch in batches:
-        column = batch.column(batch.schema.get_field_index(text)).cast(pa.large_string()).fill_null("")
+        column = batch.column(batch.schema.get_field_index(text)).cast(pa.large_binary()).fill_null(b"")
         if not len(column):
             continue
         sizes = np.diff(offsets_of(column))
         part = np.cumsum(sizes) // max_bytes
         cuts = np.flatnonzero(np.diff(part)) + 1
         for lo, hi in zip([0, *cuts], [*cuts, len(column)]):
-            rows = column.slice(lo, hi - lo)
-            offsets = offsets_of(rows)
-            values = rows.buffers()[2]
-            data = np.frombuffer(values, np.uint8)[offsets[0]:offsets[-1]] if values else np.empty(0, np.uint8)
-            yield batch.slice(lo, hi - lo), data, offsets - offsets[0]
+            yield batch.slice(lo, hi - lo), *bytes_of(column.slice(lo, hi - lo))
+
+
+def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a large_binary array without nulls, and where each value begins."""
+    offsets = offsets_of(column)
+    values = column.buffers()[2]
+    data = np.frombuffer(values, np.uint8)[offsets[0]:offsets[-1]] if values else np.empty(0, np.uint8)
+    return data, offsets - offsets[0]
 
 
 def offsets_of(column: pa.Array) -> np.ndarray:
