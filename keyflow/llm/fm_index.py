@@ -12,9 +12,10 @@ import hashlib
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyflow.llm.repeats import Windows, remove, repeats, span_mask
-from keyflow.llm.textbatch import SpanHash, word_spans
+from keyflow.llm.textbatch import SpanHash, covered, map_slices, word_spans
 
 WIDTH = 20
 PASSAGES = Windows(WIDTH, 8, words=True)
@@ -142,3 +143,25 @@ def deduplicated_passages(docs: DataFrame) -> DataFrame:
     same result. A null text has no words.
     """
     return remove(docs, repeated_passages(docs), describe_words, "n_words long, n_removed long, kept_sha256 string")
+
+
+def remaining_text(data: np.ndarray, offsets: np.ndarray, spans) -> dict:
+    """Each text without the words of its spans; white space before what stays is kept."""
+    starts, _, bounds = word_spans(data, offsets)
+    gone = span_mask(spans, bounds)
+    # a word goes with all that follows it, up to the next word or the end of its text
+    ends = np.append(starts[1:], len(data)) if len(starts) else starts
+    ends[bounds[1:][np.diff(bounds) > 0] - 1] = offsets[1:][np.diff(bounds) > 0]
+    keep = ~covered(starts[gone], ends[gone], len(data))
+    left, cuts = data[keep].tobytes(), np.concatenate([[0], np.cumsum(keep)])[offsets].tolist()
+    return {"text": [left[a:b].decode() for a, b in zip(cuts, cuts[1:])]}
+
+
+def without_passages(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with repeated passages cut out of ``text``; rows left without words go."""
+    found = map_slices(repeated_passages(docs), lambda rows, data, offsets: {
+        "node": rows.column("node"), **remaining_text(data, offsets, rows.column("spans"))}, "node long, text string")
+    found = found.select(F.col("node").alias("row_hash"), F.col("text").alias("text_left"))
+    return (docs.withColumn("row_hash", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+            .join(found, "row_hash", "left").withColumn("text", F.coalesce("text_left", "text"))
+            .where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("row_hash", "text_left"))

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.textbatch import SpanHash, map_slices, mix, sums_by_text
+from keyflow.llm.textbatch import SpanHash, map_slices, mix, sums_by_text, with_struct
 
 SAMPLE_DOCUMENTS = 200  # labelled documents read for each language
 SAMPLE_CHARACTERS = 30_000  # and how much of their text is learned
@@ -198,6 +198,15 @@ def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def relabel(docs: DataFrame, parser: CrossParser | None) -> DataFrame:
+    """The rows of ``docs`` whose language is known, with ``lang`` as found from their text."""
+    if parser is None:
+        return docs.limit(0)
+    found = with_struct(docs, "language_found", lambda _, data, offsets: {"name": predict(parser, data, offsets)[0]}, "name string")
+    return (found.where(F.col("language_found.name") != UNKNOWN).withColumn("lang", F.col("language_found.name"))
+            .drop("language_found"))
+
+
 def identify(docs: DataFrame, parser: CrossParser | None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every document, from its text alone.
 

@@ -137,21 +137,39 @@ def components(edges: DataFrame) -> DataFrame:
         before = state
 
 
+def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_id``, ``node`` (hash of the text) and ``root`` of every document; copies share a root.
+
+    A text without words has no root.
+    """
+    docs = docs.select("doc_id", "text")
+    rows = cut(sketches(docs))
+    nodes = rows.where("bands is not null").dropDuplicates(["node"])
+    roots = components(verified(cut(candidates(nodes)), docs, similarity))
+    return (rows.join(roots, "node", "left")
+            .select("doc_id", "node", F.when(F.col("bands").isNotNull(), F.coalesce("root", "node")).alias("root")))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id`` and ``class_id`` of every document; near and exact copies share a class.
+    """``doc_id``, ``class_id`` and ``class_size`` of every document; near and exact copies share a class.
 
     The class is named by its least ``doc_id`` (null only if all are). Links run
     over texts of at least this similarity. Texts of fewer than five words are
     compared whole; a null text or one without words has a class of its own,
     and its ``class_id`` is its ``doc_id``. Repeated rows repeat in the result.
     """
-    docs = docs.select("doc_id", "text")
-    rows = cut(sketches(docs))
-    nodes = rows.where("bands is not null").dropDuplicates(["node"])
-    roots = components(verified(cut(candidates(nodes)), docs, similarity))
-    known = (rows.select("doc_id", "node", F.col("bands").isNull().alias("alone")).join(roots, "node", "left")
-             .select("doc_id", "alone", F.coalesce("root", "node").alias("root")))
-    names = known.where("not alone").groupBy("root").agg(F.min("doc_id").alias("name"), F.count("*").alias("size"))
-    return (known.join(names, "root", "left")
-            .select("doc_id", F.when(F.col("alone"), F.col("doc_id")).otherwise(F.col("name")).alias("class_id"),
-                    F.when(F.col("alone"), F.lit(1)).otherwise(F.col("size")).cast("long").alias("class_size")))
+    found = cut(classes(docs, similarity))
+    names = found.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("name"), F.count("*").alias("size"))
+    return (found.join(names, "root", "left")
+            .select("doc_id", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("name")).alias("class_id"),
+                    F.coalesce("size", F.lit(1)).cast("long").alias("class_size")))
+
+
+def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each class the one of least ``doc_id``, then of least text hash."""
+    found = cut(classes(docs, similarity))
+    first = (found.groupBy(F.coalesce("root", F.xxhash64("doc_id", "node")))
+             .agg(F.min(F.struct("doc_id", "node")).alias("first")).select("first.*")
+             .select(F.xxhash64("doc_id", "node").alias("row_hash")))
+    return (docs.withColumn("row_hash", F.xxhash64("doc_id", F.xxhash64("text")))
+            .join(first, "row_hash", "left_semi").dropDuplicates(["row_hash"]).drop("row_hash"))

@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.textbatch import (SpanHash, found_again, map_slices, sums_by_text, text_of_each,
+from keyflow.llm.textbatch import (SpanHash, found_again, sums_by_text, text_of_each, with_struct,
                                    word_spans)
 
 
@@ -104,34 +104,39 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray, vocabulary: str) -> d
     return out
 
 
-def quality_verdict(language: Column, bands: dict[str, Band] = BANDS) -> tuple[Column, Column]:
-    """Whether the base rules reject a text, and whether it is kept."""
-    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+def verdict(found: str, language: Column, bands: dict[str, Band] = BANDS) -> tuple[Column, Column]:
+    """Whether the base rules reject a text, and whether it is kept, by the struct ``found`` of ``STATISTICS``."""
+    words, tokens = F.col(f"{found}.n_words"), F.col(f"{found}.n_tokens")
+    failed = (words < 20) | (100 * F.col(f"{found}.n_repeat_words") > 30 * words)
     limit = F.create_map(*chain.from_iterable(
         (F.lit(k), F.array(F.lit(b.min_chars_per_token), F.lit(b.max_byte_share), F.lit(b.min_entropy)))
         for k, b in bands.items()))
     band = F.coalesce(F.try_element_at(limit, F.coalesce(language, F.lit("other"))),
                       F.try_element_at(limit, F.lit("other")))
-    fits = ((F.col("n_alnum") >= band[0] * F.col("n_tokens"))
-            & (F.col("n_byte_tokens") <= band[1] * F.col("n_tokens"))
-            & (F.col("token_entropy") >= band[2]))
+    fits = ((F.col(f"{found}.n_alnum") >= band[0] * tokens) & (F.col(f"{found}.n_byte_tokens") <= band[1] * tokens)
+            & (F.col(f"{found}.token_entropy") >= band[2]))
     return failed, ~failed & fits
 
 
+def measured(docs: DataFrame, name: str, vocabulary: str | None = None) -> DataFrame:
+    """``docs`` with a struct ``name`` of ``STATISTICS``; ``vocabulary`` is a sentencepiece model with byte fallback."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return with_struct(docs, name, lambda _, data, offsets: text_statistics(data, offsets, path), STATISTICS)
+
+
 def quality(docs: DataFrame, vocabulary: str | None = None, bands: dict[str, Band] = BANDS) -> DataFrame:
     """Statistics and verdict of every document: ``doc_id``, ``STATISTICS``, ``base_failed``, ``kept``.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; other columns are not read.
     A null text has no words and fails; a language without a band, or null,
-    takes the band "other". Repeated rows give repeated results. ``vocabulary``
-    is a sentencepiece model with byte fallback.
+    takes the band "other". Repeated rows give repeated results.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    failed, kept = verdict("found", F.col("lang"), bands)
+    return (measured(docs.select("doc_id", "text", "lang"), "found", vocabulary)
+            .select("doc_id", "found.*", failed.alias("base_failed"), kept.alias("kept")))
 
-    def measure(rows, data, offsets):
-        return {"doc_id": rows.column(0), "lang": rows.column(2), **text_statistics(data, offsets, path)}
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    measured = map_slices(docs.select("doc_id", "text", "lang"), measure, f"doc_id {id_type}, lang string, {STATISTICS}")
-    failed, kept = quality_verdict(F.col("lang"), bands)
-    return measured.withColumns({"base_failed": failed, "kept": kept}).drop("lang")
+def keep_good(docs: DataFrame, vocabulary: str | None = None, bands: dict[str, Band] = BANDS) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with all their columns."""
+    _, kept = verdict("quality_found", F.col("lang"), bands)
+    return measured(docs, "quality_found", vocabulary).where(kept).drop("quality_found")

@@ -13,6 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 BATCH_BYTES = 2 << 20  # text handled at once in a task; a longer text is a batch of its own
 
@@ -66,6 +67,18 @@ def map_slices(docs: DataFrame, fn: Callable, schema: str, text: str = "text") -
     return docs.mapInArrow(run, schema)
 
 
+def with_struct(docs: DataFrame, name: str, fn: Callable, schema: str) -> DataFrame:
+    """All columns of ``docs`` and a struct of what ``fn`` finds for each of its rows."""
+    names = [column.split()[0] for column in schema.split(",")]
+
+    def run(batches):
+        for rows, data, offsets in text_slices(batches):
+            found = fn(rows, data, offsets)
+            yield rows.append_column(name, pa.StructArray.from_arrays([pa.array(found[n]) for n in names], names))
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, StructType.fromDDL(schema))]))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
