@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.language import fold
-from keyflow.llm.lineage import cut
+from keyflow.llm.lineage import cut, shared_root
 from keyflow.llm.textbatch import SpanHash, map_slices, mix, sums_by_text, word_spans
 
 SHARD_BYTES = 24 << 20  # text counted by one task
@@ -149,10 +149,7 @@ def count_classes(count: np.ndarray) -> list[int]:
 
 def shared_folder(docs: DataFrame) -> str:
     """A new folder below the session's checkpoint folder, as a path of the executors' file system."""
-    context = docs.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        cut(docs.limit(0))
-    root = urlparse(context.getCheckpointDir())
+    root = urlparse(shared_root(docs))
     if root.scheme not in ("", "file"):
         raise ValueError(f"the model needs a mounted shared folder to map files from, not {root.scheme}:")
     folder = os.path.join(root.path, f"language-model-{uuid.uuid4().hex}")

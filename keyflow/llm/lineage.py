@@ -1,14 +1,16 @@
-"""Cut the lineage of intermediate results, so that a lost executor repeats little work."""
+"""Keep intermediate results in shared storage, so that a lost executor repeats little work."""
 
 from __future__ import annotations
 
+import gc
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """Checkpoint to the folder all executors share, as ``spark.checkpoint.dir`` names it.
+def shared_root(df: DataFrame) -> str:
+    """The folder all executors share, as ``spark.checkpoint.dir`` names it.
 
     A local session without that setting gets a folder of its own.
     """
@@ -18,4 +20,20 @@ def cut(df: DataFrame) -> DataFrame:
         if folder is None and not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="keyflow-checkpoints-"))
-    return df.checkpoint()
+    return context.getCheckpointDir()
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Write to a new compressed table in the shared folder and go on from there.
+
+    The table stays for as long as results may be read that come from it; clean
+    the folder when a job is over, as with Spark's own checkpoints.
+    """
+    path = f"{shared_root(df)}/table-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    spark, schema = df.sparkSession, df.schema
+    del df
+    # Spark frees the shuffle files of finished steps when their plans are collected as garbage
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(schema).parquet(path)

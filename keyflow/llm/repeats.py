@@ -62,28 +62,27 @@ class Windows:
         return owner[inside[first]], inside[first], np.diff(np.append(first, len(inside))), grams[least[first]]
 
 
-def runs_of(docs: DataFrame, windows: Windows) -> DataFrame:
-    """Runs of ``docs`` (``node``, ``text``): ``node``, ``anchor``, ``content`` (hash), ``start``, ``n``."""
+def runs_of(texts: DataFrame, windows: Windows, anchors_only: bool = False) -> DataFrame:
+    """Runs of ``texts`` (``node``, ``text``): ``node``, ``anchor`` and, unless left out, ``content`` (hash), ``start``, ``n``."""
     def run(rows, data, offsets):
         _, _, bounds, values = windows.units(data, offsets)
         text, start, n, anchor = windows.runs(values, bounds)
+        found = {"node": rows.column("node").take(pa.array(text)), "anchor": anchor.view(np.int64)}
+        if anchors_only:
+            return found
         content = SpanHash(values)(start, start + n + windows.width - 1)
-        return {"node": rows.column(0).take(pa.array(text)), "anchor": anchor.view(np.int64),
-                "content": content.view(np.int64), "start": start - bounds[text], "n": n.astype(np.int32)}
+        return {**found, "content": content.view(np.int64), "start": start - bounds[text], "n": n.astype(np.int32)}
 
-    return map_slices(docs.select("node", "text"), run, "node long, anchor long, content long, start long, n int")
+    return map_slices(texts.select("node", "text"), run,
+                      "node long, anchor long" + ", content long, start long, n int" * (not anchors_only))
 
 
 def sharing(docs: DataFrame, windows: Windows) -> DataFrame:
-    """The documents that have an anchor in common with another place."""
-    def run(rows, data, offsets):
-        _, _, bounds, values = windows.units(data, offsets)
-        text, _, _, anchor = windows.runs(values, bounds)
-        return {"node": rows.column(0).take(pa.array(text)), "anchor": anchor.view(np.int64)}
-
-    anchors = map_slices(docs.select("node", "text"), run, "node long, anchor long")
+    """The documents that have an anchor in common with another place, equal rows as one with their number."""
+    anchors = runs_of(docs, windows, anchors_only=True)
     again = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    return docs.join(anchors.join(again, "anchor", "left_semi").select("node").distinct(), "node", "left_semi")
+    return (docs.join(anchors.join(again, "anchor", "left_semi").select("node").distinct(), "node", "left_semi")
+            .groupBy("node").agg(F.first("place").alias("place"), F.first("text").alias("text"), F.count("*").alias("rows")))
 
 
 def ranges(marks: np.ndarray) -> np.ndarray:
@@ -129,21 +128,23 @@ def mark_by_hash(pieces: DataFrame, windows: Windows, earlier: bool) -> DataFram
             .agg(F.flatten(F.collect_list(F.array("offset", F.col("offset") + 1))).alias("marked")))
 
 
-def repeated_spans(shared: DataFrame, windows: Windows, index: Callable, earlier: bool) -> DataFrame:
+def repeated_spans(texts: DataFrame, windows: Windows, index: Callable, earlier: bool) -> DataFrame:
     """``node`` and ``spans``, the units (start, end) that repeated windows cover, of documents that have any.
 
-    ``shared`` has ``node``, ``place`` (a number that orders documents) and
-    ``text``. With ``earlier`` a window counts if its text also starts at an
-    earlier place, else if it also starts at any other. Rows of one node are
-    one document for ``earlier``, and copies of each other otherwise.
+    ``texts`` has ``node``, ``place`` (a number that orders documents), ``text``
+    and ``rows``, how many equal rows stand for it. With ``earlier`` a window
+    counts if its text also starts at an earlier place, else if it also starts
+    at any other. Equal rows are one document for ``earlier``, and copies of
+    each other otherwise.
     """
-    texts = cut(shared.dropDuplicates(["node"]))
-    runs = runs_of(texts if earlier else shared, windows)
-    shared_anchors = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    runs = cut(runs.join(shared_anchors, "anchor", "left_semi").join(texts.select("node", "place"), "node"))
+    rows = F.lit(1) if earlier else F.col("rows")
+    runs = runs_of(texts, windows).join(texts.select("node", "place", rows.alias("rows")), "node")
+    again = runs_of(texts, windows, anchors_only=True).join(texts.select("node", rows.alias("rows")), "node")
+    again = again.groupBy("anchor").agg(F.sum("rows").alias("n")).where("n > 1").select("anchor")
+    runs = cut(runs.join(again, "anchor", "left_semi"))
     # every content once, at its first place, with the number of its places
     contents = cut(runs.groupBy("anchor", "content")
-                   .agg(F.min(F.struct("place", "node", "start", "n")).alias("first"), F.count("*").alias("copies")))
+                   .agg(F.min(F.struct("place", "node", "start", "n")).alias("first"), F.sum("rows").alias("copies")))
     several = contents.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
     wanted = (contents.join(several, "anchor")
               .select("first.*", F.struct("first.start", "first.n", "anchor", "content", (F.col("contents") > HOT_RUNS).alias("hot")).alias("run"))
@@ -183,9 +184,8 @@ def repeats(docs: DataFrame, windows: Windows, index: Callable, earlier: bool) -
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumns(
         {"node": F.xxhash64("doc_id", "text"), "place": place})
-    shared = cut(sharing(docs, windows))
-    spans = repeated_spans(shared, windows, index, earlier)
-    return shared.dropDuplicates(["node"]).join(spans, "node").select("node", "text", "spans")
+    texts = cut(sharing(docs, windows))
+    return texts.join(repeated_spans(texts, windows, index, earlier), "node").select("node", "text", "spans")
 
 
 def remove(docs: DataFrame, found: DataFrame, describe: Callable, schema: str) -> DataFrame:

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.textbatch import SpanHash, bytes_of, map_slices, text_of_each, word_spans
+from keyflow.llm.textbatch import SpanHash, map_slices, text_of_each, text_slices, word_spans
 
 K1, B = 1.2, 0.75
-SHARD_BYTES = 24 << 20  # text indexed by one task
+SHARD_BYTES = 16 << 20  # text indexed by one task
 BLOCK = 64  # postings with one stated maximum
 TERMS = 16  # a text used as a query asks for its most telling words
 
@@ -104,9 +104,14 @@ def top_k(docs: DataFrame, queries: DataFrame, mean_words: float, k: int, shards
             texts = texts.sort_by("doc_id")
             ids = texts["doc_id"].to_pylist()
             wanted = np.unique(pa.concat_arrays([x.flatten() for x in asked["terms"].chunks]).to_numpy())
-            text, term, count, size = terms_of(*bytes_of(pa.concat_arrays(texts["text"].cast(pa.large_binary()).chunks)))
-            keep = wanted[np.minimum(np.searchsorted(wanted, term), len(wanted) - 1)] == term
-            text, term, count = text[keep], term[keep], count[keep]
+            parts, sizes, n = [], [], 0
+            for _, data, offsets in text_slices(iter(texts.to_batches())):
+                text, term, count, size = terms_of(data, offsets)
+                keep = wanted[np.minimum(np.searchsorted(wanted, term), len(wanted) - 1)] == term
+                parts.append((text[keep] + n, term[keep], count[keep]))
+                sizes.append(size)
+                n += len(size)
+            (text, term, count), size = map(np.concatenate, zip(*parts)), np.concatenate(sizes)
             order = np.argsort(term, kind="stable")
             text, term, count = text[order], term[order], count[order]
             shares = count * (K1 + 1) / (count + K1 * (1 - B + B * size[text] / mean_words))
