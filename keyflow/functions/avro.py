@@ -435,4 +435,7 @@ def default_literal(f: dict) -> Column:
     """The reader default of a field as a typed literal."""
     if "default" not in f:
         raise ValueError(f"field {f['name']!r} has no value and no default")
-    return F.lit(f["default"]).cast(spark_type(f["type"]))
+    kind = spark_type(f["type"])
+    if isinstance(kind, T.TimestampType) and isinstance(f["default"], int):
+        return F.timestamp_millis(F.lit(f["default"]))  # stated in milliseconds, which a cast takes for seconds
+    return F.lit(f["default"]).cast(kind)

@@ -23,16 +23,9 @@ TOPIC = "user-frames"
 JOIN_WINDOW_MS = 5 * 60 * 1000
 
 
-_REGISTRY_ROWS: dict[tuple[int, str], list] = {}
-
-
-def registry(spark: SparkSession, tables_dir: str) -> Registry:
-    """The schema table, read once per session (it is small and fixed)."""
-    path = topic_path(tables_dir, "schemas")
-    cache_key = (id(spark), path)
-    if cache_key not in _REGISTRY_ROWS:
-        _REGISTRY_ROWS[cache_key] = Registry.load(spark, path).schemas
-    return Registry(list(_REGISTRY_ROWS[cache_key]))
+def registry(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> Registry:
+    """The topic's schemas as they are registered now."""
+    return Registry.load(spark, topic_path(tables_dir, "schemas"), topic)
 
 
 def decoded(spark: SparkSession, tables_dir: str) -> Decoded:

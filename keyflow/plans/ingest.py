@@ -119,7 +119,7 @@ def route_by_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Avro ------------------------------------------------------------------------------
 
 def _schemas(spark: SparkSession, tables_dir: str):
-    reg = registry(spark, tables_dir)
+    reg = registry(spark, tables_dir, f"db-{TABLE}")
     value = reg.find_record(f"db-{TABLE}-value", A.record_schema_of(TABLE_SCHEMA, TABLE)) or \
         reg.register(f"db-{TABLE}-value", A.record_schema_of(TABLE_SCHEMA, TABLE))
     key = next((s for s in reg.subject(f"db-{TABLE}-key") if s.schema == "long"), None) or \

@@ -7,7 +7,7 @@ offset.  A null value is a tombstone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.labels import arrow_label, java_concat, pair_label, print_line, record_text
@@ -133,12 +133,17 @@ def copy_stream_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records(spark, tables_dir).select(*ENVELOPE)
 
 
+def utc_day(ts: Column) -> Column:
+    """The calendar date in UTC, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 # --- tables and aggregates ----------------------------------------------------
 
 def count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time record count per key, tombstones and keyless records skipped."""
-    kept = _live(user_log(spark, tables_dir)).select("partition", "offset", "key", "value")
-    return count_by_key_op(distinct_records(kept))
+    kept = _live(user_log(spark, tables_dir)).select("partition", "offset", "key")
+    return count_by_key_op(distinct_records(kept).withColumn("value", F.lit(True)))
 
 
 def group_by_selector(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,8 +155,8 @@ def group_by_selector(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_to_changelog(spark: SparkSession, tables_dir: str, slice_offsets: int = 1 << 18) -> DataFrame:
     """Every change of the count-per-key table, in log order."""
-    kept = _live(user_log(spark, tables_dir)).select("partition", "offset", "key", "value")
-    return count_changelog(distinct_records(kept), slice_offsets).select("key", "partition", "offset", "count")
+    kept = _live(user_log(spark, tables_dir)).select("partition", "offset", "key")
+    return count_changelog(distinct_records(kept).withColumn("value", F.lit(True)), slice_offsets).select("key", "partition", "offset", "count")
 
 
 def table_latest_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +278,7 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.01
     """Estimated distinct live keys per UTC day (copies need no removal:
     they repeat a key, never add one)."""
     kept = _live(user_log(spark, tables_dir))
-    return kept.groupBy(F.to_date("ts").alias("day")).agg(
+    return kept.groupBy(utc_day(F.col("ts")).alias("day")).agg(
         F.approx_count_distinct("key", rsd).cast("double").alias("distinct_keys"))
 
 

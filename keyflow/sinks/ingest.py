@@ -9,19 +9,21 @@ object stores.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyflow.sources.jdbc import TableSource, timestamp_poll
 
-POLL_LOG_SCHEMA = T.StructType([
-    T.StructField("poll", T.LongType()), T.StructField("low", T.TimestampType()),
-    T.StructField("high", T.TimestampType()), T.StructField("state", T.StringType()),
-    T.StructField("rows", T.LongType()),
-])
+POLL_LOG_SCHEMA = "poll bigint, high_micros bigint, state string, attempt string, rows bigint"
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def micros(moment: dt.datetime) -> int:
+    """Microseconds since 1970; a time without a zone is local, as Spark returns it."""
+    return (moment.astimezone(dt.timezone.utc) - EPOCH) // dt.timedelta(microseconds=1)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -34,11 +36,10 @@ class TimestampPoller:
     """Runs successive timestamp polls of a table, each covering
     ``[low, high)`` with ``high = start + k * step``.
 
-    Each poll first records its range in the poll log, then overwrites its
-    own output partition (so a re-run poll replaces, never duplicates), then
-    records the poll as committed: that committed ``high`` is the stored
-    high-water mark.  A new poller over the same folders continues after
-    the last committed poll, re-running an interrupted one.
+    Each attempt of a poll writes to a folder of its own. Then one record in
+    the poll log commits it, naming that folder: its ``high`` is the stored
+    high-water mark. A new poller over the same folders continues after the
+    last committed poll; what an interrupted attempt wrote is never read.
     """
 
     def __init__(self, spark: SparkSession, source: TableSource, cursor: str, state_dir: str,
@@ -56,38 +57,38 @@ class TimestampPoller:
         return self.spark.read.schema(POLL_LOG_SCHEMA).parquet(self.log_path)
 
     def high_water_mark(self) -> tuple[int, dt.datetime | None]:
-        """(last committed poll, its high) or (0, None) before the first poll."""
-        row = self.log().where(F.col("state") == "committed").agg(
-            F.max_by(F.struct("poll", "high"), "poll").alias("m")).first()["m"]
-        return (0, None) if row is None else (row["poll"], row["high"])
-
-    def _record(self, poll: int, low, high, state: str, rows: int | None) -> None:
-        self.spark.createDataFrame([(poll, low, high, state, rows)], POLL_LOG_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self.log_path)
+        """(last committed poll, its high in UTC) or (0, None) before the first poll."""
+        row = self.log().agg(F.max(F.struct("poll", "high_micros")).alias("m")).first()["m"]
+        return (0, None) if row is None else (row["poll"], EPOCH + dt.timedelta(microseconds=row["high_micros"]))
 
     def poll_once(self) -> int:
         """Run the next poll; returns its number."""
         k, low = self.high_water_mark()
         k += 1
         high = self.start + self.step * k
-        self._record(k, low, high, "started", None)
-        rows = timestamp_poll(self.source.read(self.spark), self.cursor, low, high)
-        out = self.transform(rows).withColumn("poll", F.lit(k).cast("bigint"))
-        # Dynamic partition overwrite replaces only this poll's own partition
-        # (left by an interrupted attempt of the same poll), never other polls.
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("poll").parquet(self.output_dir))
-        written = self.spark.read.parquet(f"{self.output_dir}/poll={k}").count() if _path_exists(
-            self.spark, f"{self.output_dir}/poll={k}") else 0
-        self._record(k, low, high, "committed", written)
+        rows = self.transform(timestamp_poll(self.source.read(self.spark), self.cursor, low, high))
+        attempt = f"poll={k}/attempt={uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.output_dir}/{attempt}")
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.output_dir}/{attempt}").count()
+        (self.spark.createDataFrame([(k, micros(high), "committed", attempt, written)], POLL_LOG_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self.log_path))
         return k
 
+    def output(self) -> DataFrame:
+        """The rows of all committed polls, with their ``poll``."""
+        attempts = [r.attempt for r in self.log().where("rows > 0").select("attempt").collect()]
+        if not attempts:
+            rows = self.transform(self.source.read(self.spark)).limit(0)
+            return rows.withColumn("poll", F.lit(None).cast("bigint"))
+        rows = self.spark.read.option("basePath", self.output_dir).parquet(*(f"{self.output_dir}/{a}" for a in attempts))
+        return rows.withColumn("poll", F.col("poll").cast("bigint")).drop("attempt")
+
     def run_until(self, cursor_max: dt.datetime, max_polls: int | None = None) -> int:
         """Poll until a poll's high exceeds ``cursor_max`` (or ``max_polls``
         polls ran in this call); returns the last committed poll."""
         done = 0
         k, high = self.high_water_mark()
-        while (high is None or high <= cursor_max) and (max_polls is None or done < max_polls):
+        while (high is None or micros(high) <= micros(cursor_max)) and (max_polls is None or done < max_polls):
             k = self.poll_once()
             _, high = self.high_water_mark()
             done += 1

@@ -1,8 +1,8 @@
 """The schema registry table ``(id, subject, version, schema_json)``.
 
-The registry holds one row per registered schema version; it is small and
-does not grow with the data, so it is read on the Spark driver while a job is
-planned, and each writer schema becomes one branch of the decoding plan.
+The registry holds one row per registered schema version. A job reads the rows
+of its own topic on the Spark driver each time a plan is built, and each writer
+schema becomes one branch of the decoding plan.
 """
 
 from __future__ import annotations
@@ -15,10 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.sources.topics import REGISTRY_SCHEMA, read_table
 
-# A registry far larger than this is not a schema registry; refuse to plan
-# one branch per row of it.
-MAX_SCHEMAS = 10_000
-
 
 @dataclass(frozen=True)
 class Schema:
@@ -38,20 +34,20 @@ def canonical(schema: Any) -> str:
 
 
 class Registry:
-    def __init__(self, schemas: list[Schema]):
+    def __init__(self, schemas: list[Schema], last_id: int = 0):
         self.schemas = sorted(schemas, key=lambda s: s.id)
+        self.last_id = max([last_id, *(s.id for s in schemas)])
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Registry":
-        df = read_table(spark, path, REGISTRY_SCHEMA)
-        return cls.from_frame(df)
+    def load(cls, spark: SparkSession, path: str, topic: str | None = None) -> "Registry":
+        """The key and value schemas of ``topic``, or all schemas."""
+        return cls.from_frame(read_table(spark, path, REGISTRY_SCHEMA), topic)
 
     @classmethod
-    def from_frame(cls, df: DataFrame) -> "Registry":
-        rows = df.limit(MAX_SCHEMAS + 1).collect()
-        if len(rows) > MAX_SCHEMAS:
-            raise ValueError(f"schema registry has more than {MAX_SCHEMAS} rows")
-        return cls([Schema(r.id, r.subject, r.version, json.loads(r.schema_json)) for r in rows])
+    def from_frame(cls, df: DataFrame, topic: str | None = None) -> "Registry":
+        last_id = df.agg({"id": "max"}).first()[0] or 0
+        rows = df if topic is None else df.where(df.subject.isin(f"{topic}-key", f"{topic}-value"))
+        return cls([Schema(r.id, r.subject, r.version, json.loads(r.schema_json)) for r in rows.collect()], last_id)
 
     def subject(self, subject: str) -> list[Schema]:
         return [s for s in self.schemas if s.subject == subject]
@@ -88,9 +84,10 @@ class Registry:
         if found:
             return found
         parsed = json.loads(schema) if isinstance(schema, str) else schema
-        new = Schema(max([s.id for s in self.schemas], default=0) + 1, subject,
+        new = Schema(self.last_id + 1, subject,
                      max([s.version for s in self.subject(subject)], default=0) + 1, parsed)
         self.schemas.append(new)
+        self.last_id = new.id
         return new
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Redelivered copies: a Kafka source delivers each offset once per query, but
 topic dumps may hold copies in different files.  ``dedupe`` removes them
-exactly (state: one entry per record); ``dedupe_delay`` bounds that state
-when copies are known to arrive within the delay of event time (later copies
-are then dropped with late rows).
+exactly (state: one entry per record); turn it off for sources that deliver
+each offset once.
 """
 
 from __future__ import annotations
@@ -20,16 +19,11 @@ from keyflow.operators.joins import interval_join
 from keyflow.operators.tables import latest_by_key
 from keyflow.plans.users import action_lines, print_lines
 from keyflow.plans.words import count_words, serialize_counts, tokens
-from keyflow.sources.topics import (RECORD_ID, TEXT_LINES_SCHEMA, USER_LOG_SCHEMA, distinct_stream_records,
-                                    read_stream)
+from keyflow.sources.topics import (RECORD_ID, TEXT_LINES_SCHEMA, USER_LOG_SCHEMA, read_stream)
 
 
-def _dedupe(df: DataFrame, dedupe: bool, dedupe_delay: str | None) -> DataFrame:
-    if not dedupe:
-        return df
-    if dedupe_delay:
-        return distinct_stream_records(df, dedupe_delay)
-    return df.dropDuplicates(RECORD_ID)
+def _dedupe(df: DataFrame, dedupe: bool) -> DataFrame:
+    return df.dropDuplicates(RECORD_ID) if dedupe else df
 
 
 def _start(writer, name: str, checkpoint: str, available_now: bool, processing_time: str | None):
@@ -44,11 +38,10 @@ def _start(writer, name: str, checkpoint: str, available_now: bool, processing_t
 # --- word count ---------------------------------------------------------------------
 
 def word_counts_stream(spark: SparkSession, topic_dir: str, max_files_per_trigger: int | None = None,
-                       glob: str | None = None, dedupe: bool = True,
-                       dedupe_delay: str | None = None) -> DataFrame:
+                       glob: str | None = None, dedupe: bool = True) -> DataFrame:
     """The running count table of a text topic, as a streaming aggregate."""
     lines = read_stream(spark, topic_dir, TEXT_LINES_SCHEMA, max_files_per_trigger, glob)
-    return count_words(tokens(_dedupe(lines, dedupe, dedupe_delay)))
+    return count_words(tokens(_dedupe(lines, dedupe)))
 
 
 def publish_word_counts(spark: SparkSession, topic_dir: str, output_dir: str, checkpoint: str,
@@ -95,9 +88,9 @@ def word_updates(spark: SparkSession, output_dir: str) -> DataFrame:
 # --- user topic -------------------------------------------------------------------------
 
 def user_stream(spark: SparkSession, topic_dir: str, max_files_per_trigger: int | None = None,
-                glob: str | None = None, dedupe: bool = True, dedupe_delay: str | None = None) -> DataFrame:
+                glob: str | None = None, dedupe: bool = True) -> DataFrame:
     recs = read_stream(spark, topic_dir, USER_LOG_SCHEMA, max_files_per_trigger, glob)
-    return _dedupe(recs, dedupe, dedupe_delay)
+    return _dedupe(recs, dedupe)
 
 
 def copy_to_topic(spark: SparkSession, topic_dir: str, output_dir: str, checkpoint: str,
@@ -140,20 +133,24 @@ def fan_out(spark: SparkSession, topic_dir: str, checkpoint: str,
 
 
 def windowed_self_join_stream(spark: SparkSession, topic_dir: str, output_dir: str, checkpoint: str,
-                              within_ms: int = 5 * 60 * 1000, state_delay: str = "24 hours",
+                              within_ms: int = 5 * 60 * 1000, state_delay: str | None = None,
                               name: str = "windowed_self_join", available_now: bool = True,
                               print_label: str | None = None, **opts) -> StreamingQuery:
     """Stream-stream self-join of the user topic: same-key pairs at most
-    ``within_ms`` apart, appended once each.  Both sides keep join state for
-    ``state_delay`` of event time; rows behind the watermark are dropped and
-    counted in the query progress (``numRowsDroppedByWatermark``).
+    ``within_ms`` apart, appended once each, however late a record comes.
+
+    That keeps every record as state.  ``state_delay`` bounds the state to so
+    much event time, and then records later than that join nothing; the batch
+    query ``late_record_count`` counts them.
 
     Pairs go to a file sink (exactly once); with ``print_label`` each
     micro-batch is instead written to its own ``batch_id`` partition
     (replays overwrite it) and every pair is also printed on the workers as
     ``[label]: key, left=..., right=...``."""
     recs = user_stream(spark, topic_dir, **opts).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    side = recs.withWatermark("ts", state_delay).select(
+    if state_delay is not None:
+        recs = recs.withWatermark("ts", state_delay)
+    side = recs.select(
         "key", "partition", "offset", "ts", F.col("value.name").alias("name"))
     pairs = interval_join(side, side, within_ms)
     out = pairs.select("key", "left_partition", "left_offset", "right_partition", "right_offset", "ts",
@@ -176,18 +173,11 @@ def windowed_self_join_stream(spark: SparkSession, topic_dir: str, output_dir: s
     return _start(out.writeStream.outputMode("append").foreachBatch(write), name, checkpoint, available_now, None)
 
 
-def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Rows a stateful query dropped behind its watermark, summed over the
-    progress reports it still holds (``spark.sql.streaming.numRecentProgresses``)."""
-    return sum(op.get("numRowsDroppedByWatermark", 0)
-               for p in query.recentProgress for op in p.get("stateOperators", []))
-
-
 def latest_table_stream(spark: SparkSession, topic_dir: str, output_dir: str, checkpoint: str,
                         name: str = "table_latest_by_key", available_now: bool = True, **opts) -> StreamingQuery:
     """Keep the latest-value table current as records arrive: update mode,
     each micro-batch's changed keys written as an upsert batch."""
-    recs = user_stream(spark, topic_dir, dedupe=False)
+    recs = user_stream(spark, topic_dir, **{"dedupe": False, **opts})
     table = latest_by_key(recs, keep_tombstones=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:

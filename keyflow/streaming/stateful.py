@@ -1,8 +1,8 @@
 """Custom stateful stream operators: per-record changelogs and the
 stream-table (as-of) join, which Spark has no built-in streaming form of.
 
-Both keep one small state row per key (a count, or the key's latest table
-version) and process each key's rows of a micro-batch together, vectorized
+Both keep one small state row per key (a count, or the key's recent table
+versions) and process each key's rows of a micro-batch together, vectorized
 with pandas.  Results match the batch operators when each key's records
 arrive in order across micro-batches; a record that arrives after newer
 ones of its key is processed against the state as it is then, as a
@@ -11,6 +11,7 @@ streaming table lookup does.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,69 +52,61 @@ def count_changelog_stream(records: DataFrame, key: str = "key") -> DataFrame:
 
 
 def asof_join_stream(stream: DataFrame, table: DataFrame, stream_cols: list[str], payload: list[str],
-                     inclusive: bool = True, key: str = "key", ts: str = "ts") -> DataFrame:
+                     inclusive: bool = True, key: str = "key", ts: str = "ts",
+                     lateness_seconds: int = 86400) -> DataFrame:
     """Each stream row with its key's latest table version at or before its
     time (strictly before when not ``inclusive``); only stream rows produce
     output and an output row is never revised.  ``table`` rows carry
     ``payload`` columns, ``offset`` and ``tombstone``; a row joins nothing
     when there is no version or the version is a tombstone.
+
+    State: a key's versions of the last ``lateness_seconds`` before its newest
+    one, and the version before those. So a record that comes late joins the
+    version of its own time, and a late version never hides a newer one.
     """
-    side_table = 0 if inclusive else 2
     s_fields = [stream.schema[c] for c in stream_cols if c not in (key, ts)]
     p_fields = [table.schema[c] for c in payload if c not in ("tombstone",)]
     s_part = stream.select(
-        F.col(key).alias("key"), F.col(ts).alias("ts"), F.lit(1).alias("side"),
-        F.lit(None).cast("bigint").alias("t_offset"), F.lit(None).cast("boolean").alias("tombstone"),
-        *[F.col(f.name).alias(f"s_{f.name}") for f in s_fields],
-        *[F.lit(None).cast(f.dataType).alias(f"t_{f.name}") for f in p_fields])
+        F.col(key).alias("key"), F.col(ts).alias("ts"),
+        F.struct(*[F.col(f.name) for f in s_fields]).alias("record"),
+        F.lit(None).cast(T.StructType([T.StructField("offset", T.LongType()), T.StructField("tombstone", T.BooleanType()),
+                                       *p_fields])).alias("version"))
     t_part = table.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("key"), F.col(ts).alias("ts"), F.lit(side_table).alias("side"),
-        F.col("offset").alias("t_offset"), F.col("tombstone"),
-        *[F.lit(None).cast(f.dataType).alias(f"s_{f.name}") for f in s_fields],
-        *[F.col(f.name).alias(f"t_{f.name}") for f in p_fields])
-    both = s_part.unionByName(t_part)
-
-    state_fields = [T.StructField("t_ts", T.TimestampType()), T.StructField("t_offset", T.LongType()),
-                    T.StructField("tombstone", T.BooleanType())] + \
-        [T.StructField(f"t_{f.name}", f.dataType) for f in p_fields]
-    state_schema = T.StructType(state_fields)
-    out_fields = [T.StructField("key", T.StringType()), T.StructField("ts", T.TimestampType())] + \
-        [T.StructField(f.name, f.dataType) for f in s_fields] + \
-        [T.StructField(f"table_{f.name}", f.dataType) for f in p_fields] + \
-        [T.StructField("table_offset", T.LongType())]
-    out_schema = T.StructType(out_fields)
-    t_cols = ["t_offset", "tombstone"] + [f"t_{f.name}" for f in p_fields]
+        F.col(key).alias("key"), F.col(ts).alias("ts"), F.lit(None).cast(s_part.schema["record"].dataType).alias("record"),
+        F.struct(F.col("offset").cast("bigint").alias("offset"), "tombstone", *[F.col(f.name) for f in p_fields]).alias("version"))
+    both = s_part.unionByName(t_part).select(
+        "key", F.unix_micros("ts").alias("micros"), "ts", F.to_json("record", {"ignoreNullFields": "false"}).alias("record"),
+        F.to_json("version", {"ignoreNullFields": "false"}).alias("version"))
 
     def step(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches)).sort_values(["ts", "side", "t_offset"], na_position="first")
-        if state.exists:
-            prev = dict(zip([f.name for f in state_fields], state.get))
-            seed = {c: prev[c] for c in t_cols}
-            seed.update({"key": k[0], "ts": prev["t_ts"], "side": -1})
-            pdf = pd.concat([pd.DataFrame([seed]), pdf], ignore_index=True)
-        is_table = pdf["side"] != 1
-        version = pd.Series(np.where(is_table, np.arange(len(pdf)), np.nan)).ffill()
-        rows = pdf[~is_table.values].copy()
-        idx = version[~is_table.values]
-        has = idx.notna().values
-        carried = pdf.iloc[idx[has].astype(int).values][t_cols].reset_index(drop=True)
-        rows = rows[has].reset_index(drop=True)
-        live = ~carried["tombstone"].astype(bool).values
-        rows, carried = rows[live], carried[live]
-        out = pd.DataFrame({"key": rows["key"].values, "ts": rows["ts"].values})
-        for f in s_fields:
-            out[f.name] = rows[f"s_{f.name}"].values
-        for f in p_fields:
-            out[f"table_{f.name}"] = carried[f"t_{f.name}"].values
-        out["table_offset"] = carried["t_offset"].values
-        last_t = pdf[is_table.values]
-        if len(last_t):
-            last = last_t.iloc[-1]
-            state.update(tuple(_plain(v) for v in [last["ts"]] + [last[c] for c in t_cols]))
-        yield out
-
-    return both.groupBy("key").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+        # versions as (time, offset, tombstone, JSON), in order of time and offset
+        versions = [tuple(v) for v in json.loads(state.get[0])] if state.exists else []
+        records = []
+        for pdf in batches:
+            new = pdf["version"].notna()
+            for micros, version in zip(pdf["micros"][new].tolist(), pdf["version"][new]):
+                fields = json.loads(version)
+                versions.append((micros, fields["offset"], fields["tombstone"], version))
+            records.append(pdf[~new][["key", "ts", "micros", "record"]])
+        versions = sorted(set(versions))
+        if versions:
+            # the last version before the allowed lateness is still in force after it
+            keep = np.searchsorted([v[0] for v in versions], versions[-1][0] - lateness_seconds * 1_000_000, "right") - 1
+            times = np.array([v[0] for v in versions])
+            for rows in records:
+                at = np.searchsorted(times, rows["micros"], "right" if inclusive else "left") - 1
+                live = np.array([i >= 0 and not versions[i][2] for i in at], dtype=bool)
+                yield rows[live][["key", "ts", "record"]].assign(version=[versions[i][3] for i in at[live]])
+            state.update((json.dumps(versions[max(0, keep):]),))
+
+    joined = both.groupBy("key").applyInPandasWithState(
+        step, "key string, ts timestamp, record string, version string", "versions string", "append",
+        GroupStateTimeout.NoTimeout)
+    parsed = joined.select("key", "ts", F.from_json("record", s_part.schema["record"].dataType).alias("r"),
+                           F.from_json("version", s_part.schema["version"].dataType).alias("v"))
+    return parsed.select("key", "ts", *[F.col(f"r.{f.name}") for f in s_fields],
+                         *[F.col(f"v.{f.name}").alias(f"table_{f.name}") for f in p_fields],
+                         F.col("v.offset").alias("table_offset"))
 
 
 def previous_value_stream(records: DataFrame, key: str = "key") -> DataFrame:

@@ -1,4 +1,6 @@
+import datetime as dt
 import json
+import time
 
 import pandas as pd
 import pytest
@@ -113,8 +115,8 @@ def test_poller_resumes_from_stored_mark(spark, small, scratch_dir):
     assert first.high_water_mark()[0] == 2
     second = mk()
     last = second.run_until(top)
-    assert second.high_water_mark()[1] > top.replace(tzinfo=None) if top.tzinfo else True
-    out = spark.read.parquet(f"{scratch_dir}/out").select("poll", *I.COLUMNS)
+    assert second.high_water_mark()[1] > top.astimezone(dt.timezone.utc)
+    out = second.output().select("poll", *I.COLUMNS)
     exp = assign_polls(I.table(spark, small), "update_ts", I.POLL_START, step).select("poll", *I.COLUMNS)
     assert out.count() == exp.count() == out.exceptAll(exp).count() + exp.count()
     assert out.exceptAll(exp).count() == 0 and exp.exceptAll(out).count() == 0
@@ -134,24 +136,32 @@ def test_upsert_table_versions(spark, small, scratch_dir):
     assert final.subtract(I.ingest_upsert_table(spark, small)).count() == 0
 
 
-def test_interrupted_poll_is_rerun_without_doubling(spark, small, scratch_dir):
+def test_interrupted_poll_leaves_no_rows_even_if_its_next_run_finds_none(spark, small, scratch_dir):
     from keyflow.sinks.ingest import TimestampPoller
-    step = 30 * 24 * 3600
+    step = dt.timedelta(days=30)
     mk = lambda: TimestampPoller(spark, I.source(small), "update_ts", f"{scratch_dir}/state",
-                                 f"{scratch_dir}/out", I.POLL_START, step)
+                                 f"{scratch_dir}/out", I.POLL_START, int(step.total_seconds()))
     first = mk()
     first.poll_once()
-    # simulate a crash inside poll 2: its range is recorded and its output written, not committed
-    k, low = first.high_water_mark()
-    high = I.POLL_START + (first.step * (k + 1))
-    first._record(k + 1, low, high, "started", None)
-    from keyflow.sources.jdbc import timestamp_poll
-    from pyspark.sql import functions as F
-    partial = timestamp_poll(I.table(spark, small), "update_ts", low, high).withColumn("poll", F.lit(k + 1).cast("bigint"))
-    partial.write.mode("append").partitionBy("poll").parquet(f"{scratch_dir}/out")
+    # made up for the test: an attempt of poll 2 that wrote rows and was never committed
+    I.table(spark, small).write.parquet(f"{scratch_dir}/out/poll=2/attempt=lost")
     second = mk()
     assert second.high_water_mark()[0] == 1
+    second.transform = lambda rows: rows.limit(0)
     assert second.poll_once() == 2
-    out = spark.read.parquet(f"{scratch_dir}/out")
-    assert out.where("poll = 2").count() == partial.count()
-    assert out.groupBy("c1").count().where("count > 1").count() == 0
+    assert second.output().where("poll = 2").count() == 0
+    assert second.output().groupBy("c1").count().where("count > 1").count() == 0
+
+
+def test_marks_do_not_depend_on_the_process_time_zone(spark, small, scratch_dir, monkeypatch):
+    from keyflow.sinks.ingest import TimestampPoller
+    start = dt.datetime(2026, 10, 24, 23, 30, tzinfo=dt.timezone.utc)  # before clocks go back in Berlin
+    monkeypatch.setenv("TZ", "Europe/Berlin")
+    time.tzset()
+    try:
+        poller = TimestampPoller(spark, I.source(small), "update_ts", f"{scratch_dir}/state", f"{scratch_dir}/out", start, 3600)
+        assert poller.run_until(start + dt.timedelta(hours=2)) == 3
+        assert poller.high_water_mark() == (3, start + dt.timedelta(hours=3))
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -168,6 +168,27 @@ def test_asof_join_stream_equals_batch(spark, small, scratch_dir):
     assert _rows(got, cols) == _rows(batch, cols)
 
 
+def test_asof_join_stream_keeps_versions_for_late_records(spark, scratch_dir):
+    from keyflow.streaming.stateful import asof_join_stream
+    schema = "side string, key string, second long, offset long, age int, tombstone boolean"
+    batches = [
+        [("table", "a", 100, 1, 30, False), ("stream", "a", 150, 1, None, None)],
+        [("table", "a", 300, 2, None, False), ("stream", "a", 120, 2, None, None), ("stream", "a", 90, 3, None, None)],
+        # late on both sides: a version older than the newest, a record older than both
+        [("table", "a", 200, 3, 2**31 - 1, False), ("stream", "a", 250, 4, None, None), ("stream", "a", 310, 5, None, None)],
+        [("stream", "a", 199, 6, None, None), ("table", "a", 400, 4, None, True), ("stream", "a", 401, 7, None, None)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/in/batch={i}")
+    rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+            .parquet(f"{scratch_dir}/in").withColumn("ts", F.timestamp_seconds("second")))
+    joined = asof_join_stream(rows.where("side = 'stream'"), rows.where("side = 'table'"),
+                              ["key", "ts", "offset"], ["age", "tombstone"])
+    _run_to(joined, f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    got = {r.offset: (r.table_offset, r.table_age) for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
+    assert got == {1: (1, 30), 2: (1, 30), 4: (3, 2**31 - 1), 5: (2, None), 6: (1, 30)}
+
+
 def test_stream_table_enrich_pipeline(spark, small, scratch_dir):
     staged = f"{scratch_dir}/users"
     stage_topic(user_log(spark, small), staged, chunks=3)
@@ -194,13 +215,13 @@ def test_batch_updates_equal_real_micro_batches(spark, small, scratch_dir):
     assert got == want
 
 
-def test_late_rows_are_dropped_and_counted(spark, small, scratch_dir):
+def test_late_records_are_joined_unless_the_state_is_bounded(spark, small, scratch_dir):
     staged = f"{scratch_dir}/users"
     stage_topic(user_log(spark, small), staged, chunks=4)
-    # a short state delay makes rows arriving in later files fall behind the watermark
-    q = jobs.windowed_self_join_stream(spark, staged, f"{scratch_dir}/pairs", f"{scratch_dir}/ck",
-                                       state_delay="1 minute", max_files_per_trigger=1)
-    q.awaitTermination()
-    dropped = jobs.rows_dropped_as_late(q)
-    assert dropped > 0
-    assert spark.read.parquet(f"{scratch_dir}/pairs").count() < users.windowed_self_join(spark, small).count()
+    pairs = users.windowed_self_join(spark, small).count()
+    jobs.windowed_self_join_stream(spark, staged, f"{scratch_dir}/all", f"{scratch_dir}/ck", max_files_per_trigger=1).awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/all").count() == pairs
+    # a short state delay makes records of later files fall behind the watermark
+    jobs.windowed_self_join_stream(spark, staged, f"{scratch_dir}/some", f"{scratch_dir}/ck2", state_delay="1 minute",
+                                   max_files_per_trigger=1).awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/some").count() < pairs
