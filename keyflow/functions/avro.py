@@ -338,34 +338,6 @@ class _Decoder:
         raise NotImplementedError(name)
 
 
-def decode_record(df: DataFrame, body: str, schema: Any, prefix: str,
-                  when: Column | None = None) -> tuple[DataFrame, dict[str, Column], Column]:
-    """Decode the Avro record in column ``body`` under ``schema``.
-
-    Returns the DataFrame with helper columns added, a column per field
-    (null unless the whole body decodes) and an ``ok`` column: the body
-    decodes and leaves no bytes over.  Rows where ``when`` is false are
-    skipped (their fields and ``ok`` are null), which lets one pass decode
-    each row under its own writer schema.
-    """
-    fields = record_fields(schema)
-    if when is not None:
-        df = df.withColumn(f"{prefix}__when", when)
-    dec = _Decoder(df, body, prefix)
-    guard = f"`{prefix}__when` AND " if when is not None else ""
-    pos = dec.put(f"CASE WHEN {guard}{dec.body_ref} IS NOT NULL THEN 0L END")
-    raw_values = {}
-    for f in fields:
-        v, pos = dec.read(f["type"], pos)
-        raw_values[f["name"]] = dec.put(v)
-        pos = dec.put(pos)
-    ok = dec.put(f"({pos} = {dec.size})")
-    out = dec.flush()
-    ok_col = F.col(ok.strip("`"))
-    values = {k: F.when(ok_col, F.col(v.strip("`"))) for k, v in raw_values.items()}
-    return out, values, ok_col
-
-
 def decode_versions(df: DataFrame, body: str, schema_id: str, schemas: dict[int, Any],
                     prefix: str) -> tuple[DataFrame, dict[int, dict[str, Column]], dict[int, Column]]:
     """Decode each row's body under the writer schema its ``schema_id``

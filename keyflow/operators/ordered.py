@@ -98,6 +98,9 @@ def prefix_before(df: DataFrame, keys: list[str], order: list[str], slice_col: C
     decrease along it.  Rows with a null key column are dropped.
     """
     base = df.where(_all_not_null(keys)).withColumn(SLICE, slice_col)
+    # The rows are read twice below, with different columns. A one-row generator
+    # keeps column pruning above it, so both readers share one scan and shuffle.
+    base = base.select(F.inline(F.array(F.struct(*base.columns))))
     part = [*keys, SLICE]
     in_slice = Window.partitionBy(*part).orderBy(*order)
     before_row = in_slice.rowsBetween(Window.unboundedPreceding, -1)
@@ -107,8 +110,7 @@ def prefix_before(df: DataFrame, keys: list[str], order: list[str], slice_col: C
         inside = inside.withColumn(f"__in_{p.name}", _inside(p, before_row))
 
     # One summary row per (key, slice), read off the slice's last row: no
-    # aggregate and no exchange of its own, so the input is computed and
-    # shuffled once for both uses.
+    # aggregate and no exchange of its own.
     summary = inside.where(F.col("__pos") == F.col("__size")).select(
         *part, *[_slice_total(p).alias(f"__tot_{p.name}") for p in prefixes])
     earlier = (Window.partitionBy(*keys).orderBy(SLICE)

@@ -35,10 +35,6 @@ def write_topic(df: DataFrame, path: str, by_topic: str | None = None, mode: str
     writer.parquet(path)
 
 
-def read_topic_back(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def write_lines(df: DataFrame, path: str, line: str = "line", order: list[str] | None = None) -> None:
     """Write one text line per row to a new folder.  With ``order`` the rows
     are globally sorted first (range partitioned, so files and lines follow

@@ -1,5 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
+import pytest
+
 from keyflow.plans import frames, ingest, users, words
 
 
@@ -44,3 +46,17 @@ def test_ordered_work_is_sliced(spark, small):
     p = plan(users.table_to_changelog(spark, small))
     assert "__slice" in p
     assert "Window" in p
+
+
+@pytest.mark.parametrize("query", [users.table_to_changelog, users.stream_table_enrich, users.join_table_lookup, users.name_change_log])
+def test_a_topic_read_for_two_uses_is_scanned_and_shuffled_once(spark, medium, query):
+    df = query(spark, medium)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
+def test_counting_keys_does_not_move_values(spark, medium):
+    plan = users.count_by_key(spark, medium)._jdf.queryExecution().optimizedPlan().toString()
+    moved = plan.split("RepartitionByExpression")[1].split("Project [")[1].split("]")[0]
+    assert "key#" in moved and "value" not in moved
