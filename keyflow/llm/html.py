@@ -31,6 +31,7 @@ BOILERPLATE = re.compile(
     r"newsletter|subscribe|signup|login|sidebar|side|widget|menu|nav\w*|breadcrumbs?|footer|comments?|disqus|replies|"
     r"respond|share|sharing|social|related|recommended|pagination|pager|search|skip|toolbar|masthead)(?=$|[\s_-])", re.I)
 ARTICLE = {"article", "main"}
+PARTS = 64  # of the pages of each host
 
 
 @dataclass
@@ -188,6 +189,9 @@ def extract(pages: DataFrame) -> DataFrame:
                 [rows.column(0), rows.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
+    # a host may have a large share of all pages: they are joined in parts
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS))
+    won = won.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).cast("long"))
     id_type = pages.schema["page_id"].dataType.simpleString()
-    return (pages.join(won, "host", "left").select("page_id", "url", "html", "path")
+    return (pages.withColumn("part", part).join(won, ["host", "part"], "left").select("page_id", "url", "html", "path")
             .mapInArrow(read, f"page_id {id_type}, url string, text string, n_chars long"))
