@@ -191,7 +191,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     # a host may have a large share of all pages: they are joined in parts
     part = F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS))
-    won = won.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).cast("long"))
+    won = won.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
     id_type = pages.schema["page_id"].dataType.simpleString()
     return (pages.withColumn("part", part).join(won, ["host", "part"], "left").select("page_id", "url", "html", "path")
             .mapInArrow(read, f"page_id {id_type}, url string, text string, n_chars long"))
