@@ -79,18 +79,27 @@ def sketches(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, words: int =
 
 
 def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of texts to compare: each text with the first and the last one of its bands.
+    """Pairs of texts to compare: each text with the first, the last and the central one of its bands.
 
-    That links all texts of a band without forming all of their pairs. Bands
-    order texts in four ways, so a text of a large group meets many others.
+    The central text is the one with most company over all of its bands, as an
+    original has among copies that were changed in different places. First and
+    last go by four orders, so a text meets many others of a large group. That
+    takes a few pairs for each text, not all pairs of a band.
     """
     salt = F.xxhash64(F.col("band").bitwiseAND(3))
-    members = nodes.select("node", F.explode("bands").alias("band")).withColumn("place", F.col("node").bitwiseXOR(salt))
-    ends = (members.groupBy("band").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-            .where("low < high")
-            .select("band", F.col("low").bitwiseXOR(salt).alias("low"), F.col("high").bitwiseXOR(salt).alias("high")))
-    return (members.join(ends, "band")
-            .select("node", F.explode(F.array("low", "high")).alias("other")).where("node != other")
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    place = F.col("node").bitwiseXOR(salt)
+    # tables of their own, so that joins with them split very common bands
+    ends = cut(members.groupBy("band").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count("*").alias("n"))
+               .where("low < high")
+               .select("band", F.col("low").bitwiseXOR(salt).alias("low"), F.col("high").bitwiseXOR(salt).alias("high"), "n"))
+    shared = cut(members.join(ends, "band"))
+    company = shared.groupBy("node").agg(F.sum("n").alias("company"))
+    central = cut(shared.select("node", "band").join(company, "node")
+                  .groupBy("band").agg(F.max(F.struct("company", "node")).alias("most"))
+                  .select("band", F.col("most.node").alias("central")))
+    return (shared.join(central, "band")
+            .select("node", F.explode(F.array("low", "high", "central")).alias("other")).where("node != other")
             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
 
