@@ -105,7 +105,8 @@ def candidates(nodes: DataFrame) -> DataFrame:
 
 def verified(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILARITY, words: int = WORDS) -> DataFrame:
     """The pairs whose sets of shingles have at least this Jaccard similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # a table, so that its size is known: a small one filters the texts before they cross the network
+    wanted = cut(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
 
     def run(batch, data, offsets):
         text, hashes, _ = shingles(data, offsets, words)
