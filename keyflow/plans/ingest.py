@@ -23,9 +23,10 @@ from pyspark.sql import types as T
 from keyflow.functions import avro as A
 from keyflow.operators.records import extract_key_field, route_by_table, transform_chain, value_to_key
 from keyflow.plans.frames import registry
-from keyflow.sinks.ingest import merge_upsert
+from keyflow.sinks.ingest import TimestampPoller, merge_upsert
 from keyflow.sources.jdbc import (TableSource, assign_polls, cursor_null_check as null_check,
                                   incrementing_poll, timestamp_poll)
+from keyflow.sources.registry import Schema
 from keyflow.sources.topics import topic_path
 
 TABLE = "source_rows"
@@ -138,15 +139,33 @@ def avro_from_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir).select("c1", _value_frame(value).alias("value_frame"))
 
 
+def published(rows: DataFrame, key_schema: Schema, value_schema: Schema) -> DataFrame:
+    """Table rows as the topic's records: keyed by ``c1``, routed and framed."""
+    keyed = route_by_table(transform_chain(as_records(rows), [create_key, extract_int]), TOPIC_PREFIX, TABLE)
+    return keyed.withColumns({"key_frame": A.frame(key_schema.id, A.encode_long(F.col("key"))),
+                              "value_frame": _value_frame(value_schema)})
+
+
 def keyed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records the ingestion publishes: polled rows, keyed, routed, framed."""
-    key_schema, value_schema = _schemas(spark, tables_dir)
     polled = assign_polls(table(spark, tables_dir), CURSOR, POLL_START, POLL_SECONDS)
-    keyed = route_by_table(transform_chain(as_records(polled), [create_key, extract_int]), TOPIC_PREFIX, TABLE)
-    return keyed.select(
-        "topic", "poll", "key", *COLUMNS,
-        A.frame(key_schema.id, A.encode_long(F.col("key"))).alias("key_frame"),
-        _value_frame(value_schema).alias("value_frame"))
+    return published(polled, *_schemas(spark, tables_dir)).select(
+        "topic", "poll", "key", *COLUMNS, "key_frame", "value_frame")
+
+
+def topic_poller(spark: SparkSession, tables_dir: str, topics_dir: str, state_dir: str,
+                 step_seconds: int = POLL_SECONDS) -> TimestampPoller:
+    """The ingestion as a job that goes on where it stopped.
+
+    Each poll appends the rows changed in its time to the table's topic below
+    ``topics_dir``, with offsets in order of poll, ``update_ts`` and ``c1``.
+    ``poll_once`` runs the next poll, ``run_until`` all up to a time, and
+    ``output`` reads the topic. ``state_dir`` holds the stored mark. Rows
+    without ``update_ts`` are never polled; ``cursor_null_check`` counts them.
+    """
+    schemas = _schemas(spark, tables_dir)
+    return TimestampPoller(spark, source(tables_dir), CURSOR, state_dir, f"{topics_dir}/{TOPIC_PREFIX}{TABLE}",
+                           POLL_START, step_seconds, lambda rows: published(rows, *schemas), order=[CURSOR, "c1"])
 
 
 def jdbc_to_keyed_log(spark: SparkSession, tables_dir: str) -> DataFrame:

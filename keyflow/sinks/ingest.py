@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.sinks.topics import write_numbered
 from keyflow.sources.jdbc import TableSource, timestamp_poll
 
 POLL_LOG_SCHEMA = "poll bigint, high_micros bigint, state string, attempt string, rows bigint"
@@ -40,16 +41,20 @@ class TimestampPoller:
     the poll log commits it, naming that folder: its ``high`` is the stored
     high-water mark. A new poller over the same folders continues after the
     last committed poll; what an interrupted attempt wrote is never read.
+
+    With ``order`` the rows also get an ``offset``: polls follow each other, and
+    a poll's rows stand in that order. Only the new rows are sorted.
     """
 
     def __init__(self, spark: SparkSession, source: TableSource, cursor: str, state_dir: str,
                  output_dir: str, start: dt.datetime, step_seconds: int,
-                 transform: Callable[[DataFrame], DataFrame] | None = None):
+                 transform: Callable[[DataFrame], DataFrame] | None = None, order: list[str] | None = None):
         self.spark, self.source, self.cursor = spark, source, cursor
         self.log_path = f"{state_dir.rstrip('/')}/polls"
         self.output_dir = output_dir.rstrip("/")
         self.start, self.step = start, dt.timedelta(seconds=step_seconds)
         self.transform = transform or (lambda df: df)
+        self.order = order
 
     def log(self) -> DataFrame:
         if not _path_exists(self.spark, self.log_path):
@@ -68,8 +73,12 @@ class TimestampPoller:
         high = self.start + self.step * k
         rows = self.transform(timestamp_poll(self.source.read(self.spark), self.cursor, low, high))
         attempt = f"poll={k}/attempt={uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.output_dir}/{attempt}")
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.output_dir}/{attempt}").count()
+        path = f"{self.output_dir}/{attempt}"
+        if self.order:
+            write_numbered(rows, path, self.order, first=self.log().agg(F.sum("rows")).first()[0] or 0)
+        else:
+            rows.write.parquet(path)
+        written = self.spark.read.schema(rows.schema).parquet(path).count()
         (self.spark.createDataFrame([(k, micros(high), "committed", attempt, written)], POLL_LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.log_path))
         return k
@@ -79,6 +88,8 @@ class TimestampPoller:
         attempts = [r.attempt for r in self.log().where("rows > 0").select("attempt").collect()]
         if not attempts:
             rows = self.transform(self.source.read(self.spark)).limit(0)
+            if self.order:
+                rows = rows.withColumn("offset", F.lit(None).cast("bigint"))
             return rows.withColumn("poll", F.lit(None).cast("bigint"))
         rows = self.spark.read.option("basePath", self.output_dir).parquet(*(f"{self.output_dir}/{a}" for a in attempts))
         return rows.withColumn("poll", F.col("poll").cast("bigint")).drop("attempt")

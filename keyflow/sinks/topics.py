@@ -8,12 +8,14 @@ folder back and ordering by ``offset`` gives the publishing order.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.ordered import running_count
+from keyflow.session import checkpoint_root
 
 
 def number_records(df: DataFrame, order: list[str], slice_col: Column, topic: str | None = None) -> DataFrame:
@@ -26,6 +28,28 @@ def number_records(df: DataFrame, order: list[str], slice_col: Column, topic: st
     return out if topic else out.drop("__topic")
 
 
+def write_numbered(df: DataFrame, path: str, order: list[str], first: int = 0) -> None:
+    """Write records to a new folder with their ``offset``: their position in
+    ``order``, counted from ``first``.
+
+    The records are sorted over all tasks into a table in the shared
+    checkpoint folder. One row for each of its sort ranges then says how many
+    records come before that range.
+    """
+    spark = df.sparkSession
+    staged = f"{checkpoint_root(spark)}/sorted-{uuid.uuid4().hex}"
+    # the id has the number of the range in its upper bits and the place in it in the lower 33
+    df.orderBy(*order).withColumn("__place", F.monotonically_increasing_id()).write.parquet(staged)
+    rows = (spark.read.schema(df.schema.add("__place", "long")).parquet(staged)
+            .withColumn("__range", F.shiftright("__place", 33)))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("__range").count().select(
+        "__range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__before"))
+    (rows.join(before, "__range")
+     .withColumn("offset", F.lit(first) + F.col("__before") + F.col("__place").bitwiseAND(F.lit((1 << 33) - 1)))
+     .drop("__range", "__place", "__before").write.parquet(path))
+
+
 def write_topic(df: DataFrame, path: str, by_topic: str | None = None, mode: str = "append") -> None:
     """Write records to a topic folder; with ``by_topic`` each record goes to
     the sub-folder of its own topic (``<path>/topic=<name>``)."""

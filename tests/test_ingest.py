@@ -31,7 +31,7 @@ def test_value_to_key(spark, small):
 
 
 def test_strict_cursor_check_fails(spark, small):
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="rows have a null cursor"):
         I.cursor_null_check(spark, small, strict=True).collect()
 
 
@@ -165,3 +165,18 @@ def test_marks_do_not_depend_on_the_process_time_zone(spark, small, scratch_dir,
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_topic_poller_continues_after_a_stop_with_offsets_in_order(spark, small, scratch_dir):
+    mk = lambda: I.topic_poller(spark, small, f"{scratch_dir}/topics", f"{scratch_dir}/state", step_seconds=30 * 24 * 3600)
+    assert mk().output().count() == 0
+    top = I.table(spark, small).agg({"update_ts": "max"}).first()[0]
+    mk().run_until(top, max_polls=1)
+    mk().run_until(top)
+    got = mk().output()
+    columns = ["topic", "key", *I.COLUMNS, "key_frame", "value_frame"]
+    whole = I.jdbc_to_keyed_log(spark, small).select(columns)
+    assert got.count() == whole.count() and got.select(columns).subtract(whole).count() == 0
+    rows = got.orderBy("offset").select("offset", "poll", "update_ts", "c1").collect()
+    assert [r.offset for r in rows] == list(range(len(rows)))
+    assert [r[1:] for r in rows] == sorted(r[1:] for r in rows) and rows[0].poll < rows[-1].poll
