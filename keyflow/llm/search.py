@@ -1,27 +1,24 @@
 """Exact top-k search by BM25, with an inverted index for each shard of the documents.
 
-Statistics of words are global, so scores of different shards compare. Within a
-shard, block-max WAND skips documents, and whole blocks of them, whose best
-possible score can't enter a query's results. The best of all shards are merged.
+Statistics of words are global, so scores of different shards compare. Queries
+are whole texts: nearly every document has some of their words, so each query
+adds up the shares of all its words over a shard at once. The best of all
+shards are merged.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from bisect import bisect_left, bisect_right
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.llm.lineage import cut
 from keyflow.llm.textbatch import SpanHash, map_slices, text_of_each, text_slices, word_spans
 
 K1, B = 1.2, 0.75
 SHARD_BYTES = 16 << 20  # text indexed by one task
-BLOCK = 64  # postings with one stated maximum
-TERMS = 16  # a text used as a query asks for its most telling words
+COMMON = 8  # a word in more than one of so many documents has a share for every document
 
 
 def terms_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -35,115 +32,105 @@ def terms_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return owner[new], words[new].view(np.int64), np.diff(np.append(new, len(words))), np.diff(bounds)
 
 
-class Postings:
-    """Documents of a word in order, the word's share of their scores, and maxima of blocks."""
-
-    def __init__(self, docs: np.ndarray, shares: np.ndarray):
-        self.docs, self.shares = docs.tolist(), shares.tolist()
-        cuts = np.arange(0, len(docs), BLOCK)
-        self.block_max = np.maximum.reduceat(shares, cuts).tolist()
-        self.max = max(self.block_max)
-
-
-def best_documents(postings: list[Postings], k: int, skip: set[int]) -> list[tuple[float, int]]:
-    """The ``k`` highest sums of shares as (score, -document), by block-max WAND.
-
-    Documents come in order, so of equal scores the first ones stay and a later
-    document must exceed the least score kept.
+def index_shard(texts: pa.Table) -> pa.Table:
+    """One row with the documents by id, their numbers of words, and for each word its documents and counts there."""
+    texts = texts.sort_by("doc_id")
+    parts, sizes, n = [], [], 0
+    for _, data, offsets in text_slices(iter(texts.to_batches())):
+        text, term, count, size = terms_of(data, offsets)
+        parts.append((text + n, term, count))
+        sizes.append(size)
+        n += len(size)
+    text, term, count = map(np.concatenate, zip(*parts))
+    order = np.argsort(term, kind="stable")
+    term, df = np.unique(term, return_counts=True)
+    columns = {"ids": texts["doc_id"].to_numpy(), "sizes": np.concatenate(sizes), "words": term, "df": df.astype("<u4"),
+               "places": text[order].astype("<u4"), "counts": count[order].astype("<u4")}
+    return pa.table({name: pa.array([x.tobytes()], pa.binary()) for name, x in columns.items()})
+
+
+def block_of_queries(asked: pa.Table) -> pa.Table:
+    """One row with queries, how many words each has, and these with their inverse document frequencies."""
+    asked = asked.sort_by([("query_id", "ascending"), ("term", "ascending")])
+    queries, n = np.unique(asked["query_id"].to_numpy(), return_counts=True)
+    columns = {"queries": queries, "lengths": n, "terms": asked["term"].to_numpy(), "idf": asked["idf"].to_numpy()}
+    return pa.table({name: pa.array([x.tobytes()], pa.binary()) for name, x in columns.items()})
+
+
+def best_documents(row: dict[str, np.ndarray], mean_words: float, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, document and score of the best ``k`` documents of a shard for each query of a block.
+
+    Words are added in the order of their hashes, so equal texts have equal
+    scores in every shard; of these the first ids are taken.
     """
-    best: list[tuple[float, int]] = []
-    least = 0.0
-    cursors = [[p.docs[0], 0, p] for p in postings]  # current document, its place, list
-    while cursors:
-        cursors.sort(key=lambda c: c[0])
-        total, pivot = 0.0, None
-        for i, (doc, _, p) in enumerate(cursors):
-            total += p.max
-            if total > least:
-                pivot = doc
-                break
-        if pivot is None:
-            break
-        while i + 1 < len(cursors) and cursors[i + 1][0] == pivot:
-            i += 1
-        near = cursors[:i + 1]
-        # where each list up to the pivot would stand, and the most its block can give
-        bound, beyond = 0.0, cursors[i + 1][0] if i + 1 < len(cursors) else math.inf
-        for c in near:
-            at = bisect_left(c[2].docs, pivot, c[1])
-            c[0], c[1] = (c[2].docs[at], at) if at < len(c[2].docs) else (math.inf, at)
-            if at < len(c[2].docs):
-                block = at // BLOCK
-                bound += c[2].block_max[block]
-                beyond = min(beyond, c[2].docs[min(len(c[2].docs), (block + 1) * BLOCK) - 1] + 1)
-        if bound <= least:
-            target = max(pivot + 1, beyond)  # no document before it can enter
+    ids, words, sizes = row["ids"], row["words"], row["sizes"]
+    bounds = np.concatenate([[0], np.cumsum(row["df"], dtype=np.int64)])
+    terms, first, of = np.unique(row["terms"], return_index=True, return_inverse=True)
+    at = np.minimum(np.searchsorted(words, terms), len(words) - 1) if len(words) else np.zeros(len(terms), np.int64)
+    known = words[at] == terms if len(words) else np.zeros(len(terms), bool)
+    norm = K1 * (1 - B + B * sizes / mean_words)
+    shares: list[tuple[np.ndarray | None, np.ndarray] | None] = [None] * len(terms)
+    for i in np.flatnonzero(known).tolist():
+        span = slice(bounds[at[i]], bounds[at[i] + 1])
+        docs, count = row["places"][span], row["counts"][span]
+        share = row["idf"][first[i]] * (count * (K1 + 1) / (count + norm[docs]))
+        if len(docs) * COMMON > len(ids):
+            every = np.zeros(len(ids))
+            every[docs] = share
+            shares[i] = None, every
         else:
-            score = math.fsum(c[2].shares[c[1]] for c in near if c[0] == pivot)
-            if pivot not in skip and (len(best) < k or score > best[0][0]):
-                (heapq.heappush if len(best) < k else heapq.heapreplace)(best, (score, -pivot))
-                least = best[0][0] * (1 - 1e-12) if len(best) == k else 0.0  # sums round
-            target = pivot + 1
-        for c in near:
-            if c[0] < target:
-                at = bisect_left(c[2].docs, target, c[1])
-                c[0], c[1] = (c[2].docs[at], at) if at < len(c[2].docs) else (math.inf, at)
-        cursors = [c for c in cursors if c[0] < math.inf]
-    return best
-
-
-def top_k(docs: DataFrame, queries: DataFrame, mean_words: float, k: int, shards: int) -> DataFrame:
+            shares[i] = docs.astype(np.int64), share
+    found = []
+    ends = np.cumsum(row["lengths"])
+    for query, a, b in zip(row["queries"].tolist(), (ends - row["lengths"]).tolist(), ends.tolist()):
+        score = np.zeros(len(ids))
+        for i in of[a:b][known[of[a:b]]].tolist():
+            docs, share = shares[i]
+            if docs is None:
+                score += share
+            else:
+                score[docs] += share
+        score[np.searchsorted(ids, query):np.searchsorted(ids, query, "right")] = 0
+        least = np.partition(score, -k)[-k] if len(score) > k else 0.0
+        best = np.flatnonzero((score >= least) & (score > 0))
+        best = best[np.argsort(-score[best], kind="stable")[:k]]
+        found.append((np.full(len(best), query), ids[best], score[best]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def top_k(docs: DataFrame, queries: DataFrame, mean_words: float, k: int, shards: int, blocks: int) -> DataFrame:
     """``query_id``, ``doc_id``, ``score`` of the best ``k`` documents of each shard.
 
-    ``queries`` has ``query_id``, ``terms`` (hashes) and ``weights`` (their inverse
-    document frequencies); every shard gets all of them.
+    ``queries`` has a row for each ``query_id`` and ``term`` (a hash) with its
+    ``idf``. Shards and blocks of queries are indexed once; then every shard
+    meets every block, one such pair in memory at a time.
     """
-    def search(texts: pa.Table, asked: pa.Table) -> pa.Table:
-        out: dict[str, list] = {"query_id": [], "doc_id": [], "score": []}
-        if texts.num_rows and asked.num_rows:
-            texts = texts.sort_by("doc_id")
-            ids = texts["doc_id"].to_pylist()
-            wanted = np.unique(pa.concat_arrays([x.flatten() for x in asked["terms"].chunks]).to_numpy())
-            parts, sizes, n = [], [], 0
-            for _, data, offsets in text_slices(iter(texts.to_batches())):
-                text, term, count, size = terms_of(data, offsets)
-                keep = wanted[np.minimum(np.searchsorted(wanted, term), len(wanted) - 1)] == term
-                parts.append((text[keep] + n, term[keep], count[keep]))
-                sizes.append(size)
-                n += len(size)
-            (text, term, count), size = map(np.concatenate, zip(*parts)), np.concatenate(sizes)
-            order = np.argsort(term, kind="stable")
-            text, term, count = text[order], term[order], count[order]
-            shares = count * (K1 + 1) / (count + K1 * (1 - B + B * size[text] / mean_words))
-            lists: dict[tuple[int, float], Postings] = {}
-            for query, terms, weights in zip(*(asked[c].to_pylist() for c in ("query_id", "terms", "weights"))):
-                spans = np.searchsorted(term, terms), np.searchsorted(term, terms, "right")
-                found = []
-                for t, weight, a, b in zip(terms, weights, *(s.tolist() for s in spans)):
-                    if a < b:
-                        if (t, weight) not in lists:
-                            lists[t, weight] = Postings(text[a:b], weight * shares[a:b])
-                        found.append(lists[t, weight])
-                skip = set(range(bisect_left(ids, query), bisect_right(ids, query)))
-                for score, doc in best_documents(found, k, skip):
-                    out["query_id"].append(query)
-                    out["doc_id"].append(ids[-doc])
-                    out["score"].append(score)
-        return pa.table({"query_id": pa.array(out["query_id"], pa.int64()), "doc_id": pa.array(out["doc_id"], pa.int64()),
-                         "score": pa.array(out["score"], pa.float64())})
-
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"))
-    spread = queries.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-    return texts.groupBy("shard").cogroup(spread.groupBy("shard")).applyInArrow(
-        search, "query_id long, doc_id long, score double")
-
-
-def similar_documents(docs: DataFrame, chosen: Column, k: int = 10, terms: int = TERMS) -> DataFrame:
+    types = {"ids": "<i8", "sizes": "<i8", "words": "<i8", "df": "<u4", "places": "<u4", "counts": "<u4",
+             "queries": "<i8", "lengths": "<i8", "terms": "<i8", "idf": "<f8"}
+    schema = lambda names: ", ".join(f"{name} binary" for name in names)
+    index = cut(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+                .groupBy(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+                .applyInArrow(index_shard, schema(list(types)[:6])))
+    asked = cut(queries.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
+                .applyInArrow(block_of_queries, schema(list(types)[6:])))
+
+    def search(batches):
+        for rows in batches:
+            for i in range(rows.num_rows):
+                row = {name: np.frombuffer(rows.column(name)[i].as_buffer(), types[name]) for name in types}
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in best_documents(row, mean_words, k)],
+                                                 ["query_id", "doc_id", "score"])
+
+    # dealt out, as one file may hold several shards
+    return (index.repartition(shards).crossJoin(asked.hint("shuffle_replicate_nl")).select(*types)
+            .mapInArrow(search, "query_id long, doc_id long, score double"))
+
+
+def similar_documents(docs: DataFrame, chosen: Column, k: int = 10) -> DataFrame:
     """For every document that ``chosen`` selects, the ``k`` other documents that best match its text.
 
-    The query is the ``terms`` words of the whole text with the highest BM25
-    weight that another document has too. Returns ``query_id``, ``rank``,
+    The query is every different word of the text that another document has
+    too. Returns ``query_id``, ``rank``,
     ``doc_id`` and ``score``; of equal scores the smaller id comes first.
     Documents with the query's own id, and without any of its words, are never
     results. Ids are whole numbers; a document without an id is not searched.
@@ -162,18 +149,15 @@ def similar_documents(docs: DataFrame, chosen: Column, k: int = 10, terms: int =
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def words(rows, data, offsets):
-        text, term, count, size = terms_of(data, offsets)
-        return {"query_id": rows.column(0).take(pa.array(text)), "term": term, "count": count, "size": size[text]}
+        text, term, _, _ = terms_of(data, offsets)
+        return {"query_id": rows.column(0).take(pa.array(text)), "term": term}
 
     mean = max(1.0, (n_words or 0) / max(1, n_docs or 0))
     frequency = counts.where("term is not null").groupBy("term").agg(F.sum("n").alias("df")).where("df > 1")
     idf = F.log(1 + (F.lit(n_docs or 0) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    weight = idf * F.col("count") / (F.col("count") + K1 * (1 - B + B * F.col("size") / mean))
-    queries = (map_slices(docs.where(chosen).dropDuplicates(["doc_id"]), words, "query_id long, term long, count long, size long")
-               .join(frequency, "term")
-               .groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct(weight.alias("weight"), "term", idf.alias("idf"))), asc=False), 1, terms).alias("best"))
-               .select("query_id", F.col("best.term").alias("terms"), F.col("best.idf").alias("weights")))
-    found = top_k(docs, queries, mean, k, int(size // SHARD_BYTES + 1))
+    queries = cut(map_slices(docs.where(chosen).dropDuplicates(["doc_id"]), words, "query_id long, term long")
+                  .join(frequency, "term").select("query_id", "term", idf.alias("idf")))
+    found = top_k(docs, queries, mean, k, int(size // SHARD_BYTES + 1), 1)
     merged = found.groupBy("query_id").agg(
         F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), "doc_id"))), 1, k).alias("best"))
     return (merged.select("query_id", F.posexplode("best").alias("rank", "hit"))

@@ -105,7 +105,7 @@ def test_best_documents_equal_a_full_scan(frame):
     share = lambda i, w: counts[i][w] / (counts[i][w] + 1.2 * (0.25 + 0.75 * size[i] / mean))
     idf = {w: math.log(1 + (n - k + 0.5) / (k + 0.5)) for w, k in df.items()}
     found = defaultdict(list)
-    for r in search.similar_documents(frame(texts), F.col("doc_id") % 20 == 0, k=5, terms=1000).orderBy("rank").collect():
+    for r in search.similar_documents(frame(texts), F.col("doc_id") % 20 == 0, k=5).orderBy("rank").collect():
         found[r.query_id].append((r.doc_id, r.score))
     for q in range(0, n, 20):
         asked = [w for w in counts[q] if df[w] > 1]
@@ -115,6 +115,13 @@ def test_best_documents_equal_a_full_scan(frame):
         assert all(abs(score + want) < 1e-9 for (_, score), (want, _) in zip(found[q], every)), q
 
 
+def test_documents_that_share_only_common_words_of_a_long_text_are_found(frame):
+    rare, common = [f"rare{i}" for i in range(30)], [f"common{i}" for i in range(8)]
+    texts = [" ".join(rare + common), " ".join(rare)] + [" ".join(common)] * 12
+    found = search.similar_documents(frame(texts), F.col("doc_id") == 0, k=10).orderBy("rank").collect()
+    assert [r.doc_id for r in found] == [1, *range(2, 11)]
+
+
 def test_probabilities_equal_a_plain_kneser_ney_model(frame):
     pick = random.Random(9)
     words = vocabulary(pick, 60)
