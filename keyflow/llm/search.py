@@ -18,6 +18,7 @@ from keyflow.llm.textbatch import SpanHash, map_slices, text_of_each, text_slice
 
 K1, B = 1.2, 0.75
 SHARD_BYTES = 16 << 20  # text indexed by one task
+BLOCK_WORDS = 1 << 17  # different words of the queries that one task answers together
 COMMON = 8  # a word in more than one of so many documents has a share for every document
 
 
@@ -157,7 +158,7 @@ def similar_documents(docs: DataFrame, chosen: Column, k: int = 10) -> DataFrame
     idf = F.log(1 + (F.lit(n_docs or 0) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     queries = cut(map_slices(docs.where(chosen).dropDuplicates(["doc_id"]), words, "query_id long, term long")
                   .join(frequency, "term").select("query_id", "term", idf.alias("idf")))
-    found = top_k(docs, queries, mean, k, int(size // SHARD_BYTES + 1), 1)
+    found = top_k(docs, queries, mean, k, int(size // SHARD_BYTES + 1), queries.count() // BLOCK_WORDS + 1)
     merged = found.groupBy("query_id").agg(
         F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), "doc_id"))), 1, k).alias("best"))
     return (merged.select("query_id", F.posexplode("best").alias("rank", "hit"))

@@ -122,6 +122,16 @@ def test_documents_that_share_only_common_words_of_a_long_text_are_found(frame):
     assert [r.doc_id for r in found] == [1, *range(2, 11)]
 
 
+def test_blocks_of_queries_and_shards_give_the_same_results(frame, monkeypatch):
+    pick = random.Random(10)
+    words = vocabulary(pick, 100)
+    docs = frame([prose(pick, words, pick.randrange(1, 40)) for _ in range(150)])
+    whole = search.similar_documents(docs, F.lit(True), k=3).collect()
+    monkeypatch.setattr(search, "SHARD_BYTES", 5000)
+    monkeypatch.setattr(search, "BLOCK_WORDS", 700)
+    assert sorted(search.similar_documents(docs, F.lit(True), k=3).collect()) == sorted(whole)
+
+
 def test_probabilities_equal_a_plain_kneser_ney_model(frame):
     pick = random.Random(9)
     words = vocabulary(pick, 60)
