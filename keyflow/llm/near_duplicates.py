@@ -1,9 +1,10 @@
-"""Near-duplicate documents by ProbMinHash over weighted word shingles.
+"""Near-duplicate documents by ProbMinHash over word shingles.
 
 A sketch keeps, for each of its registers, the shingle that arrives there
-first. Shingles arrive as a Poisson process whose rate is their count in the
-text, so two texts agree in a register with their probability Jaccard
-similarity. Texts that agree in a band of registers are compared exactly.
+first. Every different shingle of a text arrives at the same rate, however
+often it is repeated, so two texts agree in a register with the Jaccard
+similarity of their sets. Texts that agree in a band of registers are compared
+exactly, by the same measure.
 """
 
 from __future__ import annotations
@@ -63,9 +64,9 @@ def sketch(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_texts: i
 def sketches(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, words: int = WORDS) -> DataFrame:
     """``doc_id``, ``node`` (a hash of the text) and the hash of each band, null for texts without words."""
     def run(batch, data, offsets):
-        text, hashes, weights = shingles(data, offsets, words)
+        text, hashes, _ = shingles(data, offsets, words)
         n = batch.num_rows
-        keys = SpanHash(sketch(text, hashes, weights, n, bands * rows).ravel())
+        keys = SpanHash(sketch(text, hashes, np.ones(len(text)), n, bands * rows).ravel())
         at = np.arange(0, n * bands * rows, rows)
         found = mix(keys(at, at + rows) + (np.arange(n * bands) % bands).astype(np.uint64) * np.uint64(_GOLDEN)).view(np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(0, n * bands + 1, bands), pa.int32()), pa.array(found))

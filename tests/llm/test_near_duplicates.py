@@ -22,3 +22,13 @@ def test_copies_that_resemble_only_their_original_share_its_class(frame):
     together = [i for i in range(401) if got[i].class_id == 0]
     assert len(together) == 401, len(together)
     assert all(got[i].class_size == 1 for i in range(401, 421))
+
+
+def test_a_copy_with_a_much_repeated_end_shares_the_class(frame):
+    """The sets of shingles are alike (0.98), though most of the copy is repetition."""
+    texts = []
+    for n in range(6):
+        words = [f"n{n}w{i}" for i in range(200)]
+        texts += [" ".join(words), " ".join(words + words[-20:] * 50)]
+    got = {r.doc_id: r.class_id for r in near_duplicates(frame(texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(12)}
