@@ -20,6 +20,7 @@ from keyflow.llm.textbatch import SpanHash, map_slices, mix, text_of_each, word_
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4  # texts of similarity 0.8 share a band with probability 0.9998
+WIDTH, WIDER = 32, 16  # texts of a band compared with each other at first, and how many times more in each next round
 _GOLDEN = 0x9E3779B97F4A7C15
 
 
@@ -80,7 +81,7 @@ def sketches(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, words: int =
 
 
 def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of texts to compare: each text with the first, the last and the central one of its bands.
+    """Pairs of texts to compare first: each text with the first, the last and the central one of its bands.
 
     The central text is the one with most company over all of its bands, as an
     original has among copies that were changed in different places. First and
@@ -148,6 +149,41 @@ def components(edges: DataFrame) -> DataFrame:
         before = state
 
 
+def joined(nodes: DataFrame, roots: DataFrame, compared: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """``roots`` after all texts of different components that share a band were compared.
+
+    Each round deals the texts of a band into groups and compares within these.
+    Groups grow until one holds the whole band; what was joined in earlier
+    rounds is not compared any more. At least one text of a pair lies outside
+    the band's largest component, so that one is never compared with itself.
+    """
+    width = WIDTH
+    while True:
+        placed = (nodes.join(roots, "node", "left")
+                  .select("node", F.coalesce("root", "node").alias("root"), F.explode("bands").alias("band")))
+        bands = cut(placed.groupBy("band", "root").agg(F.count("*").alias("n"))
+                    .groupBy("band").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("roots"))
+                    .where("roots > 1").select("band", "n", F.col("largest.root").alias("largest")))
+        most = bands.agg(F.max("n")).first()[0]
+        if most is None:
+            return roots
+        group = F.pmod(F.xxhash64("node", F.lit(width)), F.ceil(F.col("n") / width))
+        members = cut(placed.join(bands, "band")
+                      .select("band", group.alias("group"), "node", "root", (F.col("root") != F.col("largest")).alias("outside")))
+        left = members.where("outside").select("band", "group", F.col("node").alias("x"), F.col("root").alias("x_root"))
+        pairs = (left.join(members, ["band", "group"]).where("x_root != root and (x < node or not outside)")
+                 .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
+        pairs = cut(pairs.join(compared, ["a", "b"], "left_anti"))
+        if not pairs.isEmpty():
+            links = cut(verified(pairs, docs, similarity))
+            if not links.isEmpty():
+                roots = components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+        if width >= most:
+            return roots
+        compared = compared.unionByName(pairs)
+        width *= WIDER
+
+
 def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``node`` (hash of the text) and ``root`` of every document; copies share a root.
 
@@ -156,7 +192,8 @@ def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     docs = docs.select("doc_id", "text")
     rows = cut(sketches(docs))
     nodes = rows.where("bands is not null").dropDuplicates(["node"])
-    roots = components(verified(cut(candidates(nodes)), docs, similarity))
+    pairs = cut(candidates(nodes))
+    roots = joined(nodes, components(verified(pairs, docs, similarity)), pairs, docs, similarity)
     return (rows.join(roots, "node", "left")
             .select("doc_id", "node", F.when(F.col("bands").isNotNull(), F.coalesce("root", "node")).alias("root")))
 

@@ -32,3 +32,21 @@ def test_a_copy_with_a_much_repeated_end_shares_the_class(frame):
         texts += [" ".join(words), " ".join(words + words[-20:] * 50)]
     got = {r.doc_id: r.class_id for r in near_duplicates(frame(texts)).collect()}
     assert got == {i: i - i % 2 for i in range(12)}
+
+
+def test_pairs_within_a_large_family_of_less_similar_texts_are_found(frame):
+    """Texts of one template are mostly below the threshold (0.71); some have a partner just above it (0.82)."""
+    pick = random.Random(11)
+    words = [f"t{i}" for i in range(300)]
+    places = lambda n: [pick.randrange(i + 5, i + 300 // n - 5) for i in range(0, 300 - 300 // n + 1, 300 // n)]
+    texts = [edited(words, places(5), f"f{n}") for n in range(500)]
+    texts += [edited(text.split(), places(6), f"p{n}") for n, text in enumerate(texts[:60])]
+    sets = [{hash(tuple(w[i:i + 5])) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    root = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if root[i] != root[j] and (common := len(a & sets[j])) >= 0.8 * (len(a) + len(sets[j]) - common):
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = [new if r == old else r for r in root]
+    assert 400 < len(set(root)) < 510
+    assert {r.doc_id: r.class_id for r in near_duplicates(frame(texts)).collect()} == dict(enumerate(root))
