@@ -23,13 +23,15 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var wbr td th".split())
 RAW = set("script style textarea title xmp noembed noframes iframe".split())  # no tags inside
-DROPPED = RAW | set("head nav footer aside menu form button select dialog noscript template svg math canvas object "
+DROPPED = RAW | set("head nav footer aside menu button select dialog noscript template svg math canvas object "
                     "audio video".split())
 # words of class, id and role values that mark what is not part of an article
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|notices|alert|popup|modal|overlay|"
     r"newsletter|subscribe|signup|login|sidebar|side|widget|menu|nav\w*|breadcrumbs?|footer|comments?|disqus|replies|"
     r"respond|share|sharing|social|related|recommended|pagination|pager|search|skip|toolbar|masthead)(?=$|[\s_-])", re.I)
+# readers' remarks are never the article, however long they are
+REMARKS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?=$|[\s_-])", re.I)
 ARTICLE = {"article", "main"}
 PARTS = 64  # of the pages of each host
 
@@ -81,9 +83,34 @@ class Page:
 
 
 def parse(source: str) -> Page:
-    """Read a page, leaving out elements that never belong to an article."""
+    """Read a page, leaving out elements that do not belong to an article.
+
+    Forms and elements named like boilerplate are left out, unless they turn out
+    to be wrappers: those that hold at least half of the page's text in articles
+    or, on a page without these, of all its text outside of links.
+    """
+    wrappers: set[int] = set()
+    while True:
+        page, left_out, kept = read_page(source, wrappers)
+        kind = int(kept[1] + sum(held[1] for held in left_out.values()) > 0)  # 1: only text in articles counts
+        total = kept[kind] + sum(held[kind] for held in left_out.values())
+        found = {at for at, held in left_out.items() if held[kind] and 2 * held[kind] >= total}
+        if not found:
+            return page
+        wrappers |= found
+
+
+def read_page(source: str, wrappers: set[int]) -> tuple[Page, dict[int, list[int]], list[int]]:
+    """A page without its boilerplate, except for elements that begin at ``wrappers``.
+
+    Also returns the characters outside of links, in total and in articles, of
+    each element left out that may be a wrapper, by where it begins, and of the rest.
+    """
     page = Page()
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, dropped
+    left_out: dict[int, list[int]] = {}
+    kept = [0, 0]
+    # tag, container, dropped, characters of the possible wrapper around (None: of no interest), in an article
+    stack: list[tuple[str, int, bool, list[int] | None, bool]] = [("", 0, False, kept, False)]
     words: list[str] = []
     linked = link_depth = at = 0
 
@@ -110,9 +137,15 @@ def parse(source: str) -> Page:
     while at < len(source):
         found = MARKUP.search(source, at)
         end = found.start() if found else len(source)
-        if end > at and not stack[-1][2]:
-            words.append(source[at:end])
-            linked += (end - at) * (link_depth > 0)
+        if end > at:
+            _, _, dropped, held, in_article = stack[-1]
+            if not dropped:
+                words.append(source[at:end])
+                linked += (end - at) * (link_depth > 0)
+            if held is not None and not link_depth:
+                size = len(source[at:end].strip())
+                held[0] += size
+                held[1] += size * in_article
         if not found:
             break
         at = found.end()
@@ -136,20 +169,24 @@ def parse(source: str) -> Page:
             end = re.compile(f"</{tag}\\s*>", re.I).search(source, at)
             at = end.end() if end else len(source)
             continue
-        _, node, dropped = stack[-1]
+        _, node, dropped, held, in_article = stack[-1]
         named = {k.lower(): v.strip("\"'") for k, v in NAMED.findall(found[3])} if "=" in found[3] else {}
         inner = tag in ("body", "html") or tag in ARTICLE
-        dropped |= tag in DROPPED or not inner and any(map(BOILERPLATE.search, named.values()))
-        dropped |= tag == "header" and not any(s[0] in ARTICLE for s in stack)
+        if tag in DROPPED or tag == "header" and not in_article or not inner and any(map(REMARKS.search, named.values())):
+            dropped, held = True, None
+        elif not dropped and found.start() not in wrappers and (
+                tag == "form" or not inner and any(map(BOILERPLATE.search, named.values()))):
+            dropped, held = True, left_out.setdefault(found.start(), [0, 0])
+        in_article |= tag in ARTICLE
         if tag not in INLINE and tag not in ("p", "li", "tr") and not dropped:
             page.parents.append(node)
             page.tags.append(tag)
             page.labels.append(".".join([tag, *sorted(re.sub(r"\d+", "", named.get("class", "")).split())]))
             node = len(page.tags) - 1
         link_depth += tag == "a"
-        stack.append((tag, node, dropped))
+        stack.append((tag, node, dropped, held, in_article))
     close_block()
-    return page
+    return page, left_out, kept
 
 
 def host_of(url: Column) -> Column:

@@ -33,3 +33,16 @@ def test_pages_of_a_host_settle_where_a_short_article_is(spark):
 
 def test_plain_text_without_markup(spark):
     assert texts(spark, [(1, None, "a &lt; b\n c", None)])[1].text == "a < b c"
+
+
+def test_wrappers_named_like_boilerplate_keep_their_article(spark):
+    story = "A long story about the sea and its ships. " * 5
+    side = '<div class="sidebar"><p>Latest news and more of it</p></div>'
+    pages = [
+        f'<div class="content-sidebar-wrap"><main><p>{story}</p></main>{side}</div>',
+        f'<div class="page has-sidebar"><div class="text"><p>{story}</p></div>{side}</div>',
+        f'<form id="aspnetForm"><div class="content-sidebar-wrap"><div class="text"><p>{story}</p></div>{side}</div></form>',
+        f'<form><article><p>{story}</p></article>{side}</form>',
+    ]
+    rows = [(i, f"http://{i}.example/", page(main), None) for i, main in enumerate(pages)]
+    assert {i: r.text for i, r in texts(spark, rows).items()} == dict.fromkeys(range(4), story.strip())
