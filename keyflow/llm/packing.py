@@ -18,10 +18,12 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyflow.llm.textbatch import text_slices
 
 END = 2  # closes every document
+PART_BYTES = 16 << 20  # text packed together
 # The split of texts into words before merging, as the vocabulary was trained with.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -89,8 +91,9 @@ def place(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 def pack(docs: DataFrame, size: int = 1024, ranks: str | None = None, keep_ids: bool = True) -> DataFrame:
     """Tokenise every document, close it, and place it in sequences of at most ``size`` tokens.
 
-    Each partition is packed by itself, without a shuffle, so at most one
-    sequence a partition is left badly filled. Longer documents are cut; their
+    Documents are dealt by a hash into parts of about 16 MB, so that each part has
+    the lengths of the whole corpus, however its files are sorted, and is packed
+    by itself. Longer documents are cut; their
     first piece takes what is left over, the others fill a sequence each. A
     null text is empty and takes one token. Returns ``doc_id``, ``piece``,
     ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset`` and, if
@@ -131,6 +134,10 @@ def pack(docs: DataFrame, size: int = 1024, ranks: str | None = None, keep_ids:
             yield pa.RecordBatch.from_arrays(part, names + ["ids"] * keep_ids)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
+    docs = docs.select("doc_id", "text")
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # in a fixed order, so that a part packed again gets the same sequences
+    dealt = docs.repartition(n_bytes // PART_BYTES + 1, F.xxhash64("doc_id", "text")).sortWithinPartitions("doc_id", "text")
+    return dealt.mapInArrow(
         run, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
         + ", ids array<int>" * keep_ids)

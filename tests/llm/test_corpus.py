@@ -66,6 +66,14 @@ def test_sequences_are_gapless_and_full(frame):
     assert len(sequences) <= math.ceil(sum(r.length for r in rows) / 256) + 2
 
 
+def test_input_sorted_by_length_fills_sequences(frame):
+    """Documents of a bit over half a sequence need the short ones, which stand in other partitions."""
+    texts = ["a " * 150] * 200 + ["a " * 102] * 200
+    docs = frame(texts).repartitionByRange(4, "doc_id")
+    rows = packing.pack(docs, size=256).collect()
+    assert len({r.sequence_id for r in rows}) <= 1.02 * sum(r.length for r in rows) / 256 + 1
+
+
 def test_classes_equal_the_components_of_all_similar_pairs(frame):
     pick = random.Random(6)
     words, texts = vocabulary(pick, 900), [None, "", " ", "two words", "two words", "other words"]
