@@ -175,7 +175,8 @@ def predict(parser: CrossParser, data: np.ndarray, offsets: np.ndarray) -> tuple
 def learn(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> CrossParser | None:
     """Automata from a bounded, repeatable sample of ``doc_id``, ``text`` and ``lang`` rows.
 
-    Rows are chosen by a hash of their id, about ``documents`` a language.
+    Rows are chosen by a hash of their id, about ``documents`` a language, and
+    have equal shares in the ``characters`` that are learned.
     Without labelled rows there is no parser.
     """
     labelled = labelled.where("lang is not null and text is not null")
@@ -190,7 +191,19 @@ def learn(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: in
     samples: dict[str, dict[str, None]] = {k: {} for k in counts}
     for r in rows:
         samples[r.lang][r.text] = None  # copies count once
-    return CrossParser({k: "\n".join(texts)[:characters] for k, texts in samples.items() if texts})
+    return CrossParser({k: "\n".join(equal_shares(list(texts), characters)) for k, texts in samples.items() if texts})
+
+
+def equal_shares(texts: list[str], characters: int) -> list[str]:
+    """The beginning of each text, equally long in all; what short texts leave over goes to the longer ones."""
+    share = 0
+    for n, size in enumerate(sorted(map(len, texts))):
+        share = characters // (len(texts) - n)
+        if size > share:
+            break
+        characters -= size
+        share = size
+    return [text[:share] for text in texts]
 
 
 def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:

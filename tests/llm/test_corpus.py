@@ -37,6 +37,13 @@ def test_without_labels_every_language_is_unknown(frame):
     assert {r.lang_pred for r in language.identify_held_out(frame(["a text"], [None])).collect()} == {"und"}
 
 
+def test_every_sampled_document_has_a_share_in_what_is_learned(frame, monkeypatch):
+    monkeypatch.setattr(language, "CrossParser", lambda samples: samples)
+    texts = [chr(ord("a") + i) * (5000 if i % 2 else 20) for i in range(20)]
+    sample = language.learn(frame(texts), characters=1000)["en"]
+    assert {c: sample.count(c) for c in set(sample) - {"\n"}} == {t[0]: 80 if len(t) > 80 else 20 for t in texts}
+
+
 def test_phrases_are_the_longest_matches():
     parser = language.CrossParser({"x": "abcab", "y": "zzz"})
     data = "abca cabz".encode()
