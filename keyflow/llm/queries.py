@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm import (bpe, fm_index, html, language, language_model, near_duplicates, packing, quality, search,
-                         suffix_array)
+                         suffix_array, term_scan)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +61,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The probability of every document under a model of four fifths of them."""
     return language_model.score_held_out(documents(spark, tables_dir))
+
+
+def documents_of_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each item of the benchmark best."""
+    return term_scan.rank_documents(spark.read.parquet(f"{tables_dir}/benchmark.parquet"), documents(spark, tables_dir))
