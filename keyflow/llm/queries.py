@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm import (bpe, fm_index, html, language, language_model, near_duplicates, packing, quality, search,
-                         suffix_array, term_scan)
+                         spot_signatures, suffix_array, term_scan)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +66,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_of_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each item of the benchmark best."""
     return term_scan.rank_documents(spark.read.parquet(f"{tables_dir}/benchmark.parquet"), documents(spark, tables_dir))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of every document, and how alike it is to an edited text's and the next document's."""
+    return spot_signatures.compare_with_edited(documents(spark, tables_dir))

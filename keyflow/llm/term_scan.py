@@ -21,12 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.lineage import cut
-from keyflow.llm.textbatch import map_slices
+from keyflow.llm.textbatch import PLAIN, map_slices
 
 ITEM_BYTES = 4 << 20  # text of the items whose terms are looked for together
 CELLS = 4 << 20  # shares of scores added up at once
-# Every byte in lower case, separators as a space.
-PLAIN = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
 
 def terms_of(text: str | None) -> list[str]:

@@ -23,6 +23,8 @@ BATCH_BYTES = 2 << 20  # text handled at once in a task; a longer text is a batc
 _BYTE = np.random.default_rng(20240229).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
+# Every byte with A-Z in lower case, and a space for what is no digit, letter or part of a character beyond ASCII.
+PLAIN = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text",
