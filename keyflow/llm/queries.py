@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm import (bpe, fm_index, html, language, language_model, near_duplicates, packing, quality, search,
-                         spot_signatures, suffix_array, term_scan)
+                         spot_signatures, suffix_array, term_scan, token_alignment)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +71,8 @@ def documents_of_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint of every document, and how alike it is to an edited text's and the next document's."""
     return spot_signatures.compare_with_edited(documents(spark, tables_dir))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    return token_alignment.align(documents(spark, tables_dir))
