@@ -7,7 +7,7 @@ then the bytes, a union is its branch index (a long) then the branch value,
 and a record is its fields in order.
 
 The encoders and decoders here cover the shapes keyed topics and database
-rows use: ``string``, ``bytes``, ``int``, ``long``, ``boolean``,
+rows use: ``string``, ``bytes``, ``int``, ``long``, ``double``, ``boolean``,
 ``timestamp-millis`` and unions with ``null``, in flat records.  Other shapes
 are rejected with a message (they need the ``spark-avro`` package's
 ``from_avro``/``to_avro``).  Everything runs in the JVM; no Python per row.
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 # --- type descriptions ------------------------------------------------------
 
-PRIMITIVES = {"string", "bytes", "int", "long", "boolean", "null"}
+PRIMITIVES = {"string", "bytes", "int", "long", "double", "boolean", "null"}
 
 
 def parse_schema(schema: str | dict | list) -> Any:
@@ -63,7 +63,7 @@ def spark_type(t: Any) -> str:
     name = type_name(t)
     if name == "union":
         return spark_type(next(b for b in t if type_name(b) != "null"))
-    return {"string": "string", "bytes": "binary", "int": "int", "long": "bigint",
+    return {"string": "string", "bytes": "binary", "int": "int", "long": "bigint", "double": "double",
             "boolean": "boolean", "timestamp-millis": "timestamp", "null": "string"}[name]
 
 
@@ -85,6 +85,8 @@ def avro_type_of(dtype: T.DataType) -> Any:
         return "long"
     if isinstance(dtype, T.IntegerType):
         return "int"
+    if isinstance(dtype, T.DoubleType):
+        return "double"
     if isinstance(dtype, T.BooleanType):
         return "boolean"
     if isinstance(dtype, T.BinaryType):
@@ -155,6 +157,13 @@ def encode_string(s: Column) -> Column:
     return encode_bytes(s.cast("binary"))
 
 
+def encode_double(v: Column) -> Column:
+    """Avro ``double``: the 8 bytes of its IEEE 754 bits, the lowest first."""
+    bits = F.reflect(F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), F.coalesce(v, F.lit(0.0)))
+    digits = F.lpad(F.hex(bits.cast("bigint")), 16, "0")
+    return F.unhex(F.concat(*[F.substring(digits, at, 2) for at in range(15, 0, -2)]))
+
+
 def encode_value(v: Column, t: Any) -> Column:
     name = type_name(t)
     if name == "union":
@@ -169,6 +178,8 @@ def encode_value(v: Column, t: Any) -> Column:
         return encode_bytes(v)
     if name in ("int", "long"):
         return encode_long(v)
+    if name == "double":
+        return encode_double(v)
     if name == "timestamp-millis":
         return encode_long(F.unix_millis(v))
     if name == "boolean":
@@ -216,6 +227,9 @@ def frame_magic_ok(frame_col: Column) -> Column:
     return F.substr(frame_col, F.lit(1), F.lit(1)) == F.unhex(F.lit("00"))
 
 
+LEVELS = 30  # of columns that refer to each other, in one query
+
+
 @dataclass
 class _Decoder:
     """Decodes a body column field by field.
@@ -247,17 +261,18 @@ class _Decoder:
         return f"`{name}`"
 
     def flush(self) -> DataFrame:
-        """Add all pending columns as one nested query, analyzed once."""
+        """Add all pending columns as nested queries. Spark's analyzer takes two
+        steps for each level and by default no more than 100."""
         if self.pending:
             self.levels.append(self.pending)
             self.pending = {}
-        if self.levels:
+        while self.levels:
             query = "SELECT * FROM {df}"
-            for level in self.levels:
+            for level in self.levels[:LEVELS]:
                 cols = ", ".join(f"{expr} AS `{name}`" for name, expr in level.items())
                 query = f"SELECT *, {cols} FROM ({query})"
             self.df = self.df.sparkSession.sql(query, df=self.df)
-            self.levels = []
+            self.levels = self.levels[LEVELS:]
         return self.df
 
     @property
@@ -311,6 +326,13 @@ class _Decoder:
             return self.read_int(pos)
         if name == "long":
             return self.read_long(pos)
+        if name == "double":
+            digits = self.put(f"hex(substr({self.body_ref}, {pos} + 1, 8))")
+            whole = f"length({digits}) = 16"
+            turned = " || ".join(f"substr({digits}, {at}, 2)" for at in range(15, 0, -2))
+            bits = self.put(f"CASE WHEN {whole} THEN cast(conv({turned}, 16, -10) as bigint) END")
+            value = f"cast(reflect('java.lang.Double', 'longBitsToDouble', coalesce({bits}, 0L)) as double)"
+            return f"CASE WHEN {whole} THEN {value} END", f"CASE WHEN {whole} THEN {pos} + 8 END"
         if name == "timestamp-millis":
             v, nxt = self.read_long(pos)
             return f"timestamp_millis({v})", nxt

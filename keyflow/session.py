@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every keyflow job relies on: UTC times (topic timestamps are UTC
@@ -37,9 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or keep stream state write below this folder.
-    It is never invented here: a cluster names it, tests set it explicitly.
+    Only a local session without that setting gets a folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="keyflow-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path below the shared checkpoint folder that no other job uses."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"

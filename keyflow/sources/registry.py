@@ -28,9 +28,13 @@ class Schema:
         return json.dumps(self.schema, separators=(",", ":"))
 
 
+def parsed(schema: Any) -> Any:
+    """A schema given as JSON text, as the name of a primitive type or parsed already."""
+    return json.loads(schema) if isinstance(schema, str) and schema[:1] in ("{", "[", '"') else schema
+
+
 def canonical(schema: Any) -> str:
-    s = json.loads(schema) if isinstance(schema, str) else schema
-    return json.dumps(s, sort_keys=True, separators=(",", ":"))
+    return json.dumps(parsed(schema), sort_keys=True, separators=(",", ":"))
 
 
 class Registry:
@@ -83,9 +87,8 @@ class Registry:
         found = self.find(subject, schema)
         if found:
             return found
-        parsed = json.loads(schema) if isinstance(schema, str) else schema
         new = Schema(self.last_id + 1, subject,
-                     max([s.version for s in self.subject(subject)], default=0) + 1, parsed)
+                     max([s.version for s in self.subject(subject)], default=0) + 1, parsed(schema))
         self.schemas.append(new)
         self.last_id = new.id
         return new

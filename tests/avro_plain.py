@@ -2,6 +2,7 @@
 Spark column expressions independently."""
 
 import json
+import struct
 
 
 class Bad(Exception):
@@ -54,6 +55,10 @@ def read_value(t, b, i):
         return read_int(b, i)
     if t == "long":
         return read_long(b, i)
+    if t == "double":
+        if i + 8 > len(b):
+            raise Bad("runs out")
+        return struct.unpack("<d", b[i:i + 8])[0], i + 8
     if t == "string":
         n, i = read_long(b, i)
         if n < 0 or i + n > len(b):
