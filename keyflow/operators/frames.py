@@ -49,13 +49,15 @@ class Decoded:
     writers_with: dict[str, list[int]]
 
 
-def decode_frames(df: DataFrame, registry: Registry, topic: str, key: str = "key",
-                  value: str = "value") -> Decoded:
-    key_schemas = registry.subject(f"{topic}-key")
-    value_schemas = registry.subject(f"{topic}-value")
+def decode_frames(df: DataFrame, registry: Registry, topic: str, key: str | None = "key",
+                  value: str | None = "value") -> Decoded:
+    """Decode both frames of every record, or one if the other's column is None; that one counts as null."""
+    key_schemas = registry.subject(f"{topic}-key") if key else []
+    value_schemas = registry.subject(f"{topic}-value") if value else []
+    key, value = (F.col(c) if c else F.lit(None).cast("binary") for c in (key, value))
     out = df.withColumns({
-        "__kid": A.frame_schema_id(F.col(key)), "__kbody": A.frame_body(F.col(key)),
-        "__vid": A.frame_schema_id(F.col(value)), "__vbody": A.frame_body(F.col(value))})
+        "__kid": A.frame_schema_id(key), "__kbody": A.frame_body(key),
+        "__vid": A.frame_schema_id(value), "__vbody": A.frame_body(value)})
 
     key_text, key_ok = F.lit(None).cast("string"), F.lit(None).cast("boolean")
     for s in key_schemas:
@@ -82,8 +84,8 @@ def decode_frames(df: DataFrame, registry: Registry, topic: str, key: str = "key
     for s in value_schemas:
         versions = F.when(F.col("__vid") == s.id, F.lit(s.version)).otherwise(versions)
 
-    kstatus = frame_status(F.col(key), F.col("__kid"), [s.id for s in key_schemas], key_ok)
-    vstatus = frame_status(F.col(value), F.col("__vid"), [s.id for s in value_schemas], value_ok)
+    kstatus = frame_status(key, F.col("__kid"), [s.id for s in key_schemas], key_ok)
+    vstatus = frame_status(value, F.col("__vid"), [s.id for s in value_schemas], value_ok)
     value_good = vstatus == "ok"
     row = F.struct(
         *[F.col(c) for c in df.columns],

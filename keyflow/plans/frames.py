@@ -16,8 +16,11 @@ from keyflow.operators.frames import (Decoded, bad_records, decode_frames, fail_
                                       good_records, resolve_to_reader)
 from keyflow.operators.joins import asof_join, interval_join
 from keyflow.operators.tables import with_previous
+from keyflow.session import new_folder
 from keyflow.sources.registry import Registry
-from keyflow.sources.topics import distinct_records, topic_path, user_frames, user_log
+from keyflow.sources.schema_store import SchemaStore
+from keyflow.sources.topics import (REGISTRY_SCHEMA, distinct_records, read_table, topic_path, user_frames,
+                                    user_log)
 
 TOPIC = "user-frames"
 JOIN_WINDOW_MS = 5 * 60 * 1000
@@ -34,6 +37,12 @@ def decoded(spark: SparkSession, tables_dir: str) -> Decoded:
     return decode_frames(distinct_records(user_frames(spark, tables_dir)), registry(spark, tables_dir), TOPIC)
 
 
+def valid_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct records with a valid value frame; keys are neither read nor decoded."""
+    records = distinct_records(user_frames(spark, tables_dir).select("partition", "offset", "ts", "value"))
+    return decode_frames(records, registry(spark, tables_dir), TOPIC, key=None).df.where("value_status = 'ok'")
+
+
 def _good_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records with a non-null key, as ``key`` text plus decoded fields."""
     d = good_records(decoded(spark, tables_dir))
@@ -77,7 +86,8 @@ def avro_decode_reader_schema(spark: SparkSession, tables_dir: str, reader_id: i
 def avro_primitive_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Framed Avro string keys as plain text; a key frame that does not
     decode fails the job."""
-    d = decoded(spark, tables_dir).df
+    records = distinct_records(user_frames(spark, tables_dir).select("partition", "offset", "key"))
+    d = decode_frames(records, registry(spark, tables_dir), TOPIC, value=None).df
     bad = ~F.col("key_status").isin("null", "ok")
     msg = F.concat(F.lit("undecodable key frame at partition "), F.col("partition").cast("string"),
                    F.lit(" offset "), F.col("offset").cast("string"), F.lit(": "), F.col("key_status"))
@@ -88,9 +98,8 @@ def avro_primitive_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frames_per_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid values per writer schema, with first and last record time."""
     reg = registry(spark, tables_dir)
-    d = decoded(spark, tables_dir).df.where(F.col("value_status") == "ok")
-    counts = d.groupBy("schema_id").agg(F.count(F.lit(1)).alias("records"),
-                                        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    counts = valid_values(spark, tables_dir).groupBy("schema_id").agg(
+        F.count(F.lit(1)).alias("records"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     subject, version = F.lit(None).cast("string"), F.lit(None).cast("int")
     for s in reg.schemas:
         subject = F.when(F.col("schema_id") == s.id, F.lit(s.subject)).otherwise(subject)
@@ -172,29 +181,20 @@ def join_stream_table(spark: SparkSession, tables_dir: str, inclusive: bool = Tr
 
 # --- encoding jobs ------------------------------------------------------------------
 
-def _user_value_schema(reg: Registry, version: int | None = None):
-    candidates = reg.subject(f"{TOPIC}-value")
-    if version is None:
-        # the schema of the data itself: a record with one string field "name"
-        for s in candidates:
-            if [(f["name"], f["type"]) for f in A.record_fields(s.schema)] == [("name", "string")]:
-                return s
-        raise LookupError("User {name: string} is not registered")
-    return next(s for s in candidates if s.version == version)
+# the schema of the user records themselves
+USER = {"type": "record", "name": "User", "fields": [{"name": "name", "type": "string"}]}
 
 
-def _key_schema(reg: Registry, topic: str, type_name: str):
-    for s in reg.subject(f"{topic}-key"):
-        if s.schema == type_name:
-            return s
-    return reg.register(f"{topic}-key", type_name)
+def schema_store(spark: SparkSession, tables_dir: str, folder: str | None = None) -> SchemaStore:
+    """The schema table, and the ``folder`` that keeps what is registered beyond it (by default a new one)."""
+    given = read_table(spark, topic_path(tables_dir, "schemas"), REGISTRY_SCHEMA)
+    return SchemaStore(spark, folder or new_folder(spark, "schemas"), given)
 
 
-def avro_encode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """User records as registry-framed Avro values under their registered
-    schema; tombstones stay null."""
-    reg = registry(spark, tables_dir)
-    s = _user_value_schema(reg)
+def avro_encode_records(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """User records as registry-framed Avro values; tombstones stay null.
+    Their schema is looked up, and stored in ``store_dir`` if nobody has registered it."""
+    s = schema_store(spark, tables_dir, store_dir).register_record(f"{TOPIC}-value", USER)
     recs = distinct_records(user_log(spark, tables_dir))
     body = A.encode_record(A.record_fields(s.schema), {"name": F.col("value.name")})
     tomb = F.col("value").isNull()
@@ -203,11 +203,10 @@ def avro_encode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.when(~tomb, A.frame(s.id, body)).alias("value_frame"))
 
 
-def publish_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_records(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """User records as a keyed topic with framed Avro keys and values."""
-    reg = registry(spark, tables_dir)
-    vs = _user_value_schema(reg)
-    ks = _key_schema(reg, TOPIC, "string")
+    store = schema_store(spark, tables_dir, store_dir)
+    vs, ks = store.register_record(f"{TOPIC}-value", USER), store.register(f"{TOPIC}-key", "string")
     recs = distinct_records(user_log(spark, tables_dir))
     body = A.encode_record(A.record_fields(vs.schema), {"name": F.col("value.name")})
     return recs.select("partition", "offset", "ts",

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from keyflow.functions import avro as A
 from keyflow.operators.records import extract_key_field, route_by_table, transform_chain, value_to_key
-from keyflow.plans.frames import registry
+from keyflow.plans.frames import schema_store
 from keyflow.sinks.ingest import TimestampPoller, merge_upsert
 from keyflow.sources.jdbc import (TableSource, assign_polls, cursor_null_check as null_check,
                                   incrementing_poll, timestamp_poll)
@@ -119,13 +119,11 @@ def route_by_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Avro ------------------------------------------------------------------------------
 
-def _schemas(spark: SparkSession, tables_dir: str):
-    reg = registry(spark, tables_dir, f"db-{TABLE}")
-    value = reg.find_record(f"db-{TABLE}-value", A.record_schema_of(TABLE_SCHEMA, TABLE)) or \
-        reg.register(f"db-{TABLE}-value", A.record_schema_of(TABLE_SCHEMA, TABLE))
-    key = next((s for s in reg.subject(f"db-{TABLE}-key") if s.schema == "long"), None) or \
-        reg.register(f"db-{TABLE}-key", "long")
-    return key, value
+def _schemas(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> tuple[Schema, Schema]:
+    """The table's key and value schemas, registered in ``store_dir`` if they are not known yet."""
+    store = schema_store(spark, tables_dir, store_dir)
+    return (store.register(f"db-{TABLE}-key", "long"),
+            store.register_record(f"db-{TABLE}-value", A.record_schema_of(TABLE_SCHEMA, TABLE)))
 
 
 def _value_frame(value_schema) -> F.Column:
@@ -133,9 +131,9 @@ def _value_frame(value_schema) -> F.Column:
     return A.frame(value_schema.id, A.encode_record(fields, {c: F.col(c) for c in COLUMNS}))
 
 
-def avro_from_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def avro_from_table_rows(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each row as a framed Avro value under the table's registered schema."""
-    _, value = _schemas(spark, tables_dir)
+    _, value = _schemas(spark, tables_dir, store_dir)
     return table(spark, tables_dir).select("c1", _value_frame(value).alias("value_frame"))
 
 
@@ -163,7 +161,7 @@ def topic_poller(spark: SparkSession, tables_dir: str, topics_dir: str, state_di
     ``output`` reads the topic. ``state_dir`` holds the stored mark. Rows
     without ``update_ts`` are never polled; ``cursor_null_check`` counts them.
     """
-    schemas = _schemas(spark, tables_dir)
+    schemas = _schemas(spark, tables_dir, f"{state_dir}/schemas")
     return TimestampPoller(spark, source(tables_dir), CURSOR, state_dir, f"{topics_dir}/{TOPIC_PREFIX}{TABLE}",
                            POLL_START, step_seconds, lambda rows: published(rows, *schemas), order=[CURSOR, "c1"])
 

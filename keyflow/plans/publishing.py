@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.functions import avro as A
+from keyflow.plans.frames import schema_store
 from keyflow.plans.ingest import TOPIC_PREFIX
 from keyflow.session import new_folder
 from keyflow.sinks.stored import StoredTable
 from keyflow.sources.schema_store import SchemaStore
-from keyflow.sources.topics import REGISTRY_SCHEMA, read_table, topic_path
+from keyflow.sources.topics import topic_path
 
 TABLES = ["customer", "supplier", "part", "orders"]
 
@@ -71,7 +72,7 @@ def bulk_publish_tables(spark: SparkSession, tables_dir: str, work_dir: str | No
     folder uses the ids stored there again. By default it is a new folder.
     """
     work_dir = work_dir or new_folder(spark, "published")
-    store = SchemaStore(spark, f"{work_dir}/schemas", read_table(spark, topic_path(tables_dir, "schemas"), REGISTRY_SCHEMA))
+    store = schema_store(spark, tables_dir, f"{work_dir}/schemas")
     loaded = []
     for name in TABLES:
         topic = publish_table(spark.read.parquet(topic_path(tables_dir, name)), name, store, f"{work_dir}/topics")

@@ -39,3 +39,7 @@ class SchemaStore:
             new = known.register(subject, schema)
             if self.log.add(new.id, {"subject": subject, "version": new.version, "schema": new.schema}):
                 return new
+
+    def register_record(self, subject: str, schema: Any) -> Schema:
+        """As :meth:`register`, for a record of which only the fields matter, not its name and namespace."""
+        return self.registry().find_record(subject, schema) or self.register(subject, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions import avro as A
 from keyflow.operators.frames import decode_frames
-from keyflow.plans import publishing
+from keyflow.plans import frames, ingest, publishing
 from keyflow.sinks.stored import ConcurrentChange, StoredTable
 from keyflow.sources.schema_store import SchemaStore
 from tests import avro_plain as R
@@ -96,3 +96,17 @@ def test_doubles_equal_ieee_bytes(spark):
     short = made.select(F.substring("body", 1, 5).alias("body"), "id").where("octet_length(body) = 5")
     decoded, _, oks = A.decode_versions(short, "body", "id", {1: schema}, "x")
     assert decoded.where(oks[1]).count() == 0
+
+
+def test_encoding_registers_a_schema_that_nobody_has(spark, odd, scratch_dir):
+    """Without the user schema in the schema table, it is stored once and used again."""
+    for name in ("user_log", "source_rows"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    spark.read.parquet(f"{odd}/schemas.parquet").where("id = 1").write.parquet(f"{scratch_dir}/in/schemas.parquet")
+    ids = {tuple(frames.avro_encode_records(spark, f"{scratch_dir}/in", f"{scratch_dir}/store").where("schema_id is not null").first()[2:3])
+           for _ in range(2)}
+    assert ids == {(2,)}
+    ingest.avro_from_table_rows(spark, f"{scratch_dir}/in", f"{scratch_dir}/store")
+    stored = SchemaStore(spark, f"{scratch_dir}/store").registry()
+    assert [(s.id, s.subject) for s in stored.schemas] == [
+        (2, "user-frames-value"), (3, "db-source_rows-key"), (4, "db-source_rows-value")]
