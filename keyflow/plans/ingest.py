@@ -82,6 +82,18 @@ def jdbc_poll_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return polled.select("poll", *COLUMNS)
 
 
+def poll_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per poll of the schedule, empty ones too, the rows it emits and the longest that one of them waited."""
+    polled = assign_polls(table(spark, tables_dir), CURSOR, POLL_START, POLL_SECONDS)
+    high = F.lit(POLL_START) + F.make_dt_interval(secs=F.lit(POLL_SECONDS)) * F.col("poll")
+    emitted = polled.groupBy("poll").agg(F.count("*").alias("emitted"), F.min(CURSOR).alias("oldest"))
+    polls = emitted.agg(F.coalesce(F.max("poll"), F.lit(1)).alias("last")).select(
+        F.explode(F.sequence(F.lit(1).cast("bigint"), "last")).alias("poll"))
+    return polls.join(emitted, "poll", "left").select(
+        "poll", high.alias("high"), F.coalesce("emitted", F.lit(0)).alias("rows"),
+        (F.unix_millis(high) - F.unix_millis("oldest")).alias("max_lag_ms"))
+
+
 # --- record transforms ------------------------------------------------------------------
 
 def as_records(df: DataFrame) -> DataFrame:
@@ -220,3 +232,10 @@ TRANSFORM_CHAIN_SQL = "SELECT c1 AS key, c1, c2, create_ts, update_ts FROM sourc
 VALUE_TO_KEY_SQL = "SELECT {'c1': c1} AS key, c1, c2, create_ts, update_ts FROM source_rows"
 
 INGEST_UPSERT_TABLE_SQL = f"SELECT c1, c2, create_ts, update_ts, poll FROM ({POLL_SEQUENCE_SQL})"
+
+POLL_LAG_SQL = f"""
+WITH p AS ({POLL_SEQUENCE_SQL}), n AS (SELECT unnest(range(1, (SELECT coalesce(max(poll), 1) FROM p) + 1)) AS poll)
+SELECT n.poll::BIGINT AS poll, TIMESTAMPTZ '2026-01-05 00:00:00+00' + n.poll * INTERVAL 6 HOUR AS high, count(p.c1)::BIGINT AS rows,
+       max(epoch_ms(TIMESTAMPTZ '2026-01-05 00:00:00+00' + n.poll * INTERVAL 6 HOUR) - epoch_ms(update_ts))::BIGINT AS max_lag_ms
+FROM n LEFT JOIN p USING (poll) GROUP BY n.poll
+"""

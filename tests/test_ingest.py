@@ -16,6 +16,7 @@ from tests.conftest import assert_same_rows, duck
     (I.jdbc_timestamp_poll, I.JDBC_TIMESTAMP_POLL_SQL, ["c1"]),
     (I.cursor_null_check, I.CURSOR_NULL_CHECK_SQL, ["table_name"]),
     (I.jdbc_poll_sequence, I.POLL_SEQUENCE_SQL, ["c1"]),
+    (I.poll_lag, I.POLL_LAG_SQL, ["poll"]),
     (I.route_by_table_rows, I.ROUTE_BY_TABLE_SQL, ["c1"]),
     (I.transform_chain_rows, I.TRANSFORM_CHAIN_SQL, ["c1"]),
     (I.extract_key_field_rows, I.TRANSFORM_CHAIN_SQL, ["c1"]),

@@ -126,3 +126,12 @@ def test_frequent_items_error_bound_with_few_counters(spark):
     assert {w for w, c in truth.items() if c >= 0.05 * n} <= set(got.index)
     for w, e in got.items():
         assert truth[w] - 0.01 * n <= e <= truth[w]
+
+
+def test_trending_words_match_sql_and_are_limited_before_the_shuffle(spark, odd, medium):
+    for tables in (odd, medium):
+        got = words.trending_words(spark, tables)
+        want = duck(tables, words.TRENDING_WORDS_SQL)
+        assert_same_rows(got, want.assign(week_start=want.week_start.dt.date), ["week_start", "rank"])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 2 and "Partial" in plan
