@@ -177,6 +177,8 @@ def test_asof_join_stream_keeps_versions_for_late_records(spark, scratch_dir):
         # late on both sides: a version older than the newest, a record older than both
         [("table", "a", 200, 3, 2**31 - 1, False), ("stream", "a", 250, 4, None, None), ("stream", "a", 310, 5, None, None)],
         [("stream", "a", 199, 6, None, None), ("table", "a", 400, 4, None, True), ("stream", "a", 401, 7, None, None)],
+        # two days on, with a record of the first hour
+        [("table", "a", 172800, 5, 5, False), ("stream", "a", 172801, 8, None, None), ("stream", "a", 201, 9, None, None)],
     ]
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/in/batch={i}")
@@ -186,7 +188,7 @@ def test_asof_join_stream_keeps_versions_for_late_records(spark, scratch_dir):
                               ["key", "ts", "offset"], ["age", "tombstone"])
     _run_to(joined, f"{scratch_dir}/out", f"{scratch_dir}/ck")
     got = {r.offset: (r.table_offset, r.table_age) for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
-    assert got == {1: (1, 30), 2: (1, 30), 4: (3, 2**31 - 1), 5: (2, None), 6: (1, 30)}
+    assert got == {1: (1, 30), 2: (1, 30), 4: (3, 2**31 - 1), 5: (2, None), 6: (1, 30), 8: (5, 5), 9: (3, 2**31 - 1)}
 
 
 def test_stream_table_enrich_pipeline(spark, small, scratch_dir):
@@ -225,3 +227,25 @@ def test_late_records_are_joined_unless_the_state_is_bounded(spark, small, scrat
     jobs.windowed_self_join_stream(spark, staged, f"{scratch_dir}/some", f"{scratch_dir}/ck2", state_delay="1 minute",
                                    max_files_per_trigger=1).awaitTermination()
     assert spark.read.parquet(f"{scratch_dir}/some").count() < pairs
+
+
+def test_a_frequent_key_is_joined_in_chunks(spark, scratch_dir):
+    """Records come in chunks of 50 rows, before and after the versions they join."""
+    from keyflow.streaming.stateful import asof_join_stream
+    rows = [("table" if i % 3 else "stream", "hot", i * 37 % 1000, i, i % 7 == 0) for i in range(1000)]
+    spark.createDataFrame(rows, "side string, key string, minute long, offset long, tombstone boolean").coalesce(1).write.parquet(f"{scratch_dir}/in")
+    read = (spark.readStream.schema("side string, key string, minute long, offset long, tombstone boolean").parquet(f"{scratch_dir}/in")
+            .withColumn("ts", F.timestamp_seconds(60 * F.col("minute"))))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        _run_to(asof_join_stream(read.where("side = 'stream'"), read.where("side = 'table'"), ["key", "ts", "offset"], ["tombstone"]),
+                f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = set()
+    for side, _, minute, offset, _ in rows:
+        found = max(((m, o, dead) for s, _, m, o, dead in rows if s == "table" and m <= minute), default=None)
+        if side == "stream" and found and not found[2]:
+            want.add((offset, found[1]))
+    got = [(r.offset, r.table_offset) for r in spark.read.parquet(f"{scratch_dir}/out").collect()]
+    assert len(got) == len(want) and set(got) == want
