@@ -20,6 +20,9 @@ from keyflow.llm.textbatch import SpanHash, map_slices, mix, text_of_each, word_
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4  # texts of similarity 0.8 share a band with probability 0.9998
+# A longer sketch tells texts apart that share a band above but are less alike: texts of similarity 0.8
+# share one of its 160 bands with probability 0.99, those of 0.6 with 0.04 and those of 0.5 with 0.002.
+LONG_TURNS, LONG_ROWS = 10, 16
 WIDTH, WIDER = 32, 16  # texts of a band compared with each other at first, and how many times more in each next round
 _GOLDEN = 0x9E3779B97F4A7C15
 
@@ -62,15 +65,18 @@ def sketch(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_texts: i
     return first.reshape(n_texts, registers)
 
 
-def sketches(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, words: int = WORDS) -> DataFrame:
-    """``doc_id``, ``node`` (a hash of the text) and the hash of each band, null for texts without words."""
+def sketches(docs: DataFrame, bands: int = BANDS, rows: int = ROWS, words: int = WORDS, turns: int = 1) -> DataFrame:
+    """``doc_id``, ``node`` (a hash of the text) and the hash of each band of ``turns`` sketches, null for texts without words."""
     def run(batch, data, offsets):
         text, hashes, _ = shingles(data, offsets, words)
-        n = batch.num_rows
-        keys = SpanHash(sketch(text, hashes, np.ones(len(text)), n, bands * rows).ravel())
-        at = np.arange(0, n * bands * rows, rows)
-        found = mix(keys(at, at + rows) + (np.arange(n * bands) % bands).astype(np.uint64) * np.uint64(_GOLDEN)).view(np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, n * bands + 1, bands), pa.int32()), pa.array(found))
+        n, found = batch.num_rows, []
+        for turn in range(turns):
+            own = mix(hashes + np.uint64(turn)) if turn else hashes
+            keys = SpanHash(sketch(text, own, np.ones(len(text)), n, bands * rows).ravel())
+            at, number = np.arange(0, n * bands * rows, rows), turn * bands + np.arange(n * bands) % bands
+            found.append(mix(keys(at, at + rows) + number.astype(np.uint64) * np.uint64(_GOLDEN)).view(np.int64).reshape(n, bands))
+        found = np.concatenate(found, axis=1)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, found.size + 1, bands * turns), pa.int32()), pa.array(found.ravel()))
         empty = np.bincount(text, minlength=n) == 0
         return {"doc_id": batch.column(0), "node": batch.column(2),
                 "bands": pa.array([None if e else x for e, x in zip(empty, lists)], lists.type) if empty.any() else lists}
@@ -184,21 +190,34 @@ def joined(nodes: DataFrame, roots: DataFrame, compared: DataFrame, docs: DataFr
         width *= WIDER
 
 
-def classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def apart(nodes: DataFrame, roots: DataFrame, docs: DataFrame) -> DataFrame:
+    """Longer sketches of the texts that share a band with a text of another component."""
+    placed = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), F.explode("bands").alias("band"))
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    wanted = cut(placed.join(mixed, "band", "left_semi").select("node").distinct())
+    texts = docs.withColumn("node", F.xxhash64("text")).join(wanted, "node", "left_semi").dropDuplicates(["node"]).drop("node")
+    return cut(sketches(texts, rows=LONG_ROWS, turns=LONG_TURNS))
+
+
+def classes(docs: DataFrame, similarity: float = SIMILARITY, exhaustive: bool = False) -> DataFrame:
     """``doc_id``, ``node`` (hash of the text) and ``root`` of every document; copies share a root.
 
-    A text without words has no root.
+    A text without words has no root. Texts that share a band and are still
+    apart after the first comparisons are compared if their longer sketches
+    meet too, or all of them if ``exhaustive``: that finds the last few links
+    too, but the time grows with the square of a large family of less similar texts.
     """
     docs = docs.select("doc_id", "text")
     rows = cut(sketches(docs))
     nodes = rows.where("bands is not null").dropDuplicates(["node"])
     pairs = cut(candidates(nodes))
-    roots = joined(nodes, components(verified(pairs, docs, similarity)), pairs, docs, similarity)
+    roots = cut(components(verified(pairs, docs, similarity)))
+    roots = joined(nodes if exhaustive else apart(nodes, roots, docs), roots, pairs, docs, similarity)
     return (rows.join(roots, "node", "left")
             .select("doc_id", "node", F.when(F.col("bands").isNotNull(), F.coalesce("root", "node")).alias("root")))
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, exhaustive: bool = False) -> DataFrame:
     """``doc_id``, ``class_id`` and ``class_size`` of every document; near and exact copies share a class.
 
     The class is named by its least ``doc_id`` (null only if all are). Links run
@@ -206,7 +225,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     compared whole; a null text or one without words has a class of its own,
     and its ``class_id`` is its ``doc_id``. Repeated rows repeat in the result.
     """
-    found = cut(classes(docs, similarity))
+    found = cut(classes(docs, similarity, exhaustive))
     names = found.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("name"), F.count("*").alias("size"))
     return (found.join(names, "root", "left")
             .select("doc_id", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("name")).alias("class_id"),
@@ -219,5 +238,5 @@ def one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     first = (found.groupBy(F.coalesce("root", F.xxhash64("doc_id", "node")))
              .agg(F.min(F.struct("doc_id", "node")).alias("first")).select("first.*")
              .select(F.xxhash64("doc_id", "node").alias("row_hash")))
-    return (docs.withColumn("row_hash", F.xxhash64("doc_id", F.xxhash64("text")))
-            .join(first, "row_hash", "left_semi").dropDuplicates(["row_hash"]).drop("row_hash"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", F.xxhash64("text")).alias("row_hash"))
+    return rows.join(first, "row_hash", "left_semi").dropDuplicates(["row_hash"]).select("row.*")
