@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.sinks.topics import write_numbered
-from keyflow.sources.jdbc import TableSource, timestamp_poll
+from keyflow.sinks.stored import StoredTable
+from keyflow.sources.jdbc import TableSource, incrementing_poll, next_increment_mark, timestamp_poll
 
-POLL_LOG_SCHEMA = "poll bigint, high_micros bigint, state string, attempt string, rows bigint"
+POLL_LOG_SCHEMA = "poll bigint, high_micros bigint, state string, attempt string, rows bigint, null_cursors bigint"
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -37,9 +38,10 @@ class TimestampPoller:
     """Runs successive timestamp polls of a table, each covering
     ``[low, high)`` with ``high = start + k * step``.
 
-    Each attempt of a poll writes to a folder of its own. Then one record in
-    the poll log commits it, naming that folder: its ``high`` is the stored
-    high-water mark. A new poller over the same folders continues after the
+    A record in the poll log names the range of a poll before it writes
+    anything, with the number of rows whose cursor is null: these are never
+    polled. Each attempt writes to a folder of its own. Then a second record
+    commits it, naming that folder: its ``high`` is the stored high-water mark. A new poller over the same folders continues after the
     last committed poll; what an interrupted attempt wrote is never read.
 
     With ``order`` the rows also get an ``offset``: polls follow each other, and
@@ -61,9 +63,15 @@ class TimestampPoller:
             return self.spark.createDataFrame([], POLL_LOG_SCHEMA)
         return self.spark.read.schema(POLL_LOG_SCHEMA).parquet(self.log_path)
 
+    def committed(self) -> DataFrame:
+        return self.log().where("state = 'committed'")
+
+    def _record(self, *entry) -> None:
+        self.spark.createDataFrame([entry], POLL_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+
     def high_water_mark(self) -> tuple[int, dt.datetime | None]:
         """(last committed poll, its high in UTC) or (0, None) before the first poll."""
-        row = self.log().agg(F.max(F.struct("poll", "high_micros")).alias("m")).first()["m"]
+        row = self.committed().agg(F.max(F.struct("poll", "high_micros")).alias("m")).first()["m"]
         return (0, None) if row is None else (row["poll"], EPOCH + dt.timedelta(microseconds=row["high_micros"]))
 
     def poll_once(self) -> int:
@@ -71,21 +79,23 @@ class TimestampPoller:
         k, low = self.high_water_mark()
         k += 1
         high = self.start + self.step * k
-        rows = self.transform(timestamp_poll(self.source.read(self.spark), self.cursor, low, high))
+        table = self.source.read(self.spark)
+        rows = self.transform(timestamp_poll(table, self.cursor, low, high))
         attempt = f"poll={k}/attempt={uuid.uuid4().hex}"
+        unseen = table.where(F.col(self.cursor).isNull()).count()
+        self._record(k, micros(high), "started", attempt, None, unseen)
         path = f"{self.output_dir}/{attempt}"
         if self.order:
-            write_numbered(rows, path, self.order, first=self.log().agg(F.sum("rows")).first()[0] or 0)
+            write_numbered(rows, path, self.order, first=self.committed().agg(F.sum("rows")).first()[0] or 0)
         else:
             rows.write.parquet(path)
         written = self.spark.read.schema(rows.schema).parquet(path).count()
-        (self.spark.createDataFrame([(k, micros(high), "committed", attempt, written)], POLL_LOG_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.log_path))
+        self._record(k, micros(high), "committed", attempt, written, unseen)
         return k
 
     def output(self) -> DataFrame:
         """The rows of all committed polls, with their ``poll``."""
-        attempts = [r.attempt for r in self.log().where("rows > 0").select("attempt").collect()]
+        attempts = [r.attempt for r in self.committed().where("rows > 0").select("attempt").collect()]
         if not attempts:
             rows = self.transform(self.source.read(self.spark)).limit(0)
             if self.order:
@@ -106,6 +116,46 @@ class TimestampPoller:
         return k
 
 
+class IncrementingPoller:
+    """Polls a table for rows whose ``column`` exceeds the largest value seen so far.
+
+    The rows of a poll and the new mark are stored in one step, so a poll that
+    stops midway is simply run again.
+    """
+
+    def __init__(self, spark: SparkSession, source: TableSource, column: str, output_dir: str):
+        self.spark, self.source, self.column = spark, source, column
+        self.stored = StoredTable(spark, output_dir)
+
+    def poll_once(self) -> int | None:
+        """Run the next poll; returns the mark after it."""
+        after, state = self.stored.state()
+        mark = state.get("mark")
+        written = self.stored.write(incrementing_poll(self.source.read(self.spark), self.column, mark))["all"]
+        mark = next_increment_mark(self.spark.read.schema(self.source.schema).parquet(f"{self.stored.folder}/{written}"), self.column, mark)
+        self.stored.commit(after, {**state["parts"], f"poll-{after + 1}": written}, mark=mark)
+        return mark
+
+    def output(self) -> DataFrame | None:
+        """The rows of all polls."""
+        return self.stored.read()
+
+
+def upsert_buckets(table: StoredTable, changes: DataFrame, key: str, version: str, buckets: int = 64) -> set[str]:
+    """Merge ``changes`` into a stored table by ``key``, as :func:`merge_upsert` does.
+
+    Keys are dealt into buckets. Only buckets that hold a changed key are read
+    and replaced, all in one step; returns them.
+    """
+    after, state = table.state()
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    touched = [str(r[0]) for r in changes.select(bucket).distinct().collect()]
+    merged = merge_upsert(table.read(touched), changes, key, version)
+    parts = table.write(merged.withColumn("bucket", bucket).repartition("bucket"), by="bucket")
+    table.commit(after, {**state["parts"], **parts})
+    return set(parts)
+
+
 def merge_upsert(target: DataFrame | None, changes: DataFrame, key: str, version: str) -> DataFrame:
     """Upsert ``changes`` into ``target`` by ``key``: a change replaces the
     row when its ``version`` is at least the row's.  Applying the same

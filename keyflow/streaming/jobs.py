@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.labels import java_concat, pair_label, print_line
+from keyflow.operators.frames import bad_records, decode_frames, good_records
 from keyflow.operators.joins import interval_join
 from keyflow.operators.tables import latest_by_key
 from keyflow.plans.users import action_lines, print_lines
 from keyflow.plans.words import count_words, serialize_counts, tokens
-from keyflow.sources.topics import (RECORD_ID, TEXT_LINES_SCHEMA, USER_LOG_SCHEMA, read_stream)
+from keyflow.sources.registry import Registry
+from keyflow.sources.topics import FRAMES_SCHEMA, RECORD_ID, TEXT_LINES_SCHEMA, USER_LOG_SCHEMA, read_stream
 
 
 def _dedupe(df: DataFrame, dedupe: bool) -> DataFrame:
@@ -102,6 +104,34 @@ def copy_to_topic(spark: SparkSession, topic_dir: str, output_dir: str, checkpoi
     return _start(writer, name, checkpoint, available_now, None)
 
 
+def decode_to_topic(spark: SparkSession, frames_dir: str, schemas_path: str, topic: str, output_dir: str, quarantine_dir: str,
+                    checkpoint: str, name: str = "decode_frames", max_files_per_trigger: int | None = None,
+                    glob: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Decode a topic of framed Avro user records into one that the other jobs read.
+
+    Each micro-batch reads the schema table anew, so a schema registered while
+    the stream runs is used from the next one on. Records with a bad frame go
+    to ``quarantine_dir`` with their bytes and the reason. A batch that is
+    run again replaces what it wrote; readers of the topic that saw both
+    remove the copies.
+    """
+    frames = read_stream(spark, frames_dir, FRAMES_SCHEMA, max_files_per_trigger, glob)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_frames(batch, Registry.load(batch.sparkSession, schemas_path, topic), topic)
+        decoded.df = decoded.df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            value = F.when(F.col("value").isNotNull(), F.struct("name")).alias("value")
+            for rows, path in (
+                    (good_records(decoded).select("partition", "offset", "ts", F.col("key_text").alias("key"), value, "batch_id"), output_dir),
+                    (bad_records(decoded).select("partition", "offset", "ts", "key", "value", "key_status", "value_status", "batch_id"), quarantine_dir)):
+                rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+        finally:
+            decoded.df.unpersist()
+
+    return _start(frames.writeStream.foreachBatch(write), name, checkpoint, available_now, None)
+
+
 def _run_partitions(df: DataFrame, action: Callable[[Iterable], None]) -> None:
     df.foreachPartition(action)
 

@@ -181,3 +181,48 @@ def test_topic_poller_continues_after_a_stop_with_offsets_in_order(spark, small,
     rows = got.orderBy("offset").select("offset", "poll", "update_ts", "c1").collect()
     assert [r.offset for r in rows] == list(range(len(rows)))
     assert [r[1:] for r in rows] == sorted(r[1:] for r in rows) and rows[0].poll < rows[-1].poll
+
+
+def test_a_poll_records_its_range_before_its_output(spark, small, scratch_dir):
+    from keyflow.sinks.ingest import TimestampPoller
+    poller = TimestampPoller(spark, I.source(small), "update_ts", f"{scratch_dir}/state", f"{scratch_dir}/out", I.POLL_START, 30 * 86400)
+
+    def stop(rows):
+        raise KeyboardInterrupt  # made up for the test: the job ends between range and output
+
+    poller._record, record = (lambda *entry: (record(*entry), stop(None))), poller._record
+    with pytest.raises(KeyboardInterrupt):
+        poller.poll_once()
+    poller._record = record
+    nulls = I.cursor_null_check(spark, small).first().null_cursor
+    assert [(r.poll, r.state, r.null_cursors) for r in poller.log().collect()] == [(1, "started", nulls)]
+    assert poller.high_water_mark() == (0, None) and poller.output().count() == 0
+    assert poller.poll_once() == 1 and poller.output().count() == poller.committed().first().rows > 0
+
+
+def test_incrementing_polls_store_their_mark(spark, small, scratch_dir):
+    from keyflow.sinks.ingest import IncrementingPoller
+    source = I.source(small)
+    table = I.table(spark, small)
+    middle = table.approxQuantile("c1", [0.5], 0.1)[0]
+    read, source.read = source.read, lambda s: table.where(table.c1 < middle)
+    first = IncrementingPoller(spark, source, "c1", scratch_dir).poll_once()
+    source.read = read
+    again = IncrementingPoller(spark, source, "c1", scratch_dir)
+    assert first < again.poll_once() == again.poll_once()
+    assert again.output().count() == table.count() and again.output().select("c1").distinct().count() == table.count()
+
+
+def test_upserts_replace_only_the_buckets_they_touch(spark, small, scratch_dir):
+    from keyflow.sinks.ingest import upsert_buckets
+    from keyflow.sinks.stored import StoredTable
+    target = StoredTable(spark, scratch_dir)
+    log = I.keyed_log(spark, small).select(*I.COLUMNS, "poll")
+    upsert_buckets(target, log.where("poll <= 40"), "c1", "update_ts", buckets=16)
+    before = target.state()[1]["parts"]
+    touched = upsert_buckets(target, log.where("poll > 40").limit(3), "c1", "update_ts", buckets=16)
+    after = target.state()[1]["parts"]
+    assert 0 < len(touched) <= 3 and {b for b in after if after[b] != before.get(b)} == touched
+    upsert_buckets(target, log.where("poll > 40"), "c1", "update_ts", buckets=16)
+    want = I.ingest_upsert_table(spark, small)
+    assert target.read().count() == want.count() and target.read().select(want.columns).subtract(want).count() == 0

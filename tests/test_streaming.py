@@ -249,3 +249,40 @@ def test_a_frequent_key_is_joined_in_chunks(spark, scratch_dir):
             want.add((offset, found[1]))
     got = [(r.offset, r.table_offset) for r in spark.read.parquet(f"{scratch_dir}/out").collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+def test_framed_topics_are_decoded_with_schemas_registered_meanwhile(spark, small, scratch_dir):
+    from keyflow.plans import frames
+    from keyflow.sources.topics import user_frames
+    newest = spark.read.parquet(f"{small}/schemas.parquet").agg(F.max(F.when(F.col("subject") == "user-frames-value", F.col("id")))).first()[0]
+    schemas = spark.read.parquet(f"{small}/schemas.parquet")
+    schemas.where(F.col("id") != newest).write.parquet(f"{scratch_dir}/schemas")
+    chunks = stage_topic(user_frames(spark, small), f"{scratch_dir}/staged", chunks=2)
+    os.makedirs(f"{scratch_dir}/frames")
+    run = lambda: jobs.decode_to_topic(spark, f"{scratch_dir}/frames", f"{scratch_dir}/schemas", "user-frames", f"{scratch_dir}/users",
+                                       f"{scratch_dir}/bad", f"{scratch_dir}/ck").awaitTermination()
+    os.symlink(chunks[0], f"{scratch_dir}/frames/chunk=0")
+    run()
+    schemas.where(F.col("id") == newest).write.mode("append").parquet(f"{scratch_dir}/schemas")
+    os.symlink(chunks[1], f"{scratch_dir}/frames/chunk=1")
+    run()
+    every = frames.frame_validation(spark, small).where("value_status = 'unknown_schema'").count()
+    unknown = {r.batch_id: r.n for r in spark.read.parquet(f"{scratch_dir}/bad").where("value_status = 'unknown_schema'")
+               .dropDuplicates(["partition", "offset"]).groupBy("batch_id").agg(F.count("*").alias("n")).collect()}
+    assert unknown[0] > every >= unknown.get(1, 0)
+
+
+def test_joins_of_decoded_streams_equal_the_batch_results(spark, small, scratch_dir):
+    from keyflow.plans import frames
+    from keyflow.sources.topics import user_frames
+    stage_topic(user_frames(spark, small), f"{scratch_dir}/frames", chunks=2)
+    topic = f"{scratch_dir}/users"
+    jobs.decode_to_topic(spark, f"{scratch_dir}/frames", f"{small}/schemas.parquet", "user-frames", topic, f"{scratch_dir}/bad",
+                         f"{scratch_dir}/ck", max_files_per_trigger=1).awaitTermination()
+    jobs.windowed_self_join_stream(spark, topic, f"{scratch_dir}/pairs", f"{scratch_dir}/ck2").awaitTermination()
+    cols = ["left_partition", "left_offset", "right_partition", "right_offset", "value"]
+    assert _rows(spark.read.parquet(f"{scratch_dir}/pairs"), cols) == _rows(frames.framed_self_join(spark, small), cols)
+    for query in jobs.stream_table_enrich_stream(spark, topic, f"{scratch_dir}/table", f"{scratch_dir}/enriched", f"{scratch_dir}/ck3", print_action=None):
+        query.awaitTermination()
+    cols = ["partition", "offset", "key", "value"]
+    assert _rows(spark.read.parquet(f"{scratch_dir}/enriched"), cols) == _rows(frames.framed_stream_table_enrich(spark, small), cols)
