@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.repeats import Windows, remove, repeats, span_mask
-from keyflow.llm.textbatch import SpanHash, covered, map_slices, word_spans
+from keyflow.llm.textbatch import SpanHash, covered, map_slices, unused, word_spans
 
 WIDTH = 20
 PASSAGES = Windows(WIDTH, 8, words=True)
@@ -158,10 +158,14 @@ def remaining_text(data: np.ndarray, offsets: np.ndarray, spans) -> dict:
 
 
 def without_passages(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with repeated passages cut out of ``text``; rows left without words go."""
+    """The rows of ``docs`` with repeated passages cut out of ``text``; rows left without words go.
+
+    So do null and empty texts. Rows that are equal in id and text are cut alike; very long texts are read whole.
+    """
     found = map_slices(repeated_passages(docs), lambda rows, data, offsets: {
         "node": rows.column("node"), **remaining_text(data, offsets, rows.column("spans"))}, "node long, text string")
-    found = found.select(F.col("node").alias("row_hash"), F.col("text").alias("text_left"))
-    return (docs.withColumn("row_hash", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
-            .join(found, "row_hash", "left").withColumn("text", F.coalesce("text_left", "text"))
-            .where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("row_hash", "text_left"))
+    row, left = unused(docs, "row_hash"), unused(docs, "text_left")
+    found = found.select(F.col("node").alias(row), F.col("text").alias(left))
+    return (docs.withColumn(row, F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
+            .join(found, row, "left").withColumn("text", F.coalesce(left, "text"))
+            .where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop(row, left))

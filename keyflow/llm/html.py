@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # a comment, a tag with its attributes, or any other markup (declarations, broken tags)
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*(?:>|\Z)""", re.S)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*(?:>|\Z)""", re.S)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
@@ -52,6 +52,17 @@ class Page:
             node = self.parents[node]
         return ">".join(reversed(parts))
 
+    def inside(self, path: str) -> list[bool]:
+        """For every container whether it is at ``path`` or below."""
+        wanted = path.split(">") if path else []
+        fits = [0]  # how much of the path leads to the container, or -1
+        inside = [not wanted]
+        for label, parent in zip(self.labels[1:], self.parents[1:]):
+            at = fits[parent]
+            fits.append(at + 1 if 0 <= at < len(wanted) and wanted[at] == label else -1)
+            inside.append(inside[parent] or fits[-1] == len(wanted))
+        return inside
+
     def best(self) -> tuple[int, float]:
         """The container that holds most text outside of links; half counts for each level above."""
         scores: dict[int, float] = {}
@@ -71,11 +82,8 @@ class Page:
 
     def text(self, path: str | None) -> str:
         """The blocks below the containers at ``path``, or below the best one if those hold none."""
-        paths = [self.path(n) for n in range(len(self.tags))]
-        for wanted in (path, paths[self.best()[0]]):
-            inside = [p == wanted for p in paths]
-            for n in range(1, len(inside)):
-                inside[n] |= inside[self.parents[n]]
+        for wanted in (path, self.path(self.best()[0])):
+            inside = self.inside(wanted) if wanted is not None else [False] * len(self.tags)
             found = [text for text, node, _ in self.blocks if inside[node]]
             if found:
                 return "\n".join(found)
@@ -112,7 +120,7 @@ def read_page(source: str, wrappers: set[int]) -> tuple[Page, dict[int, list[int
     # tag, container, dropped, characters of the possible wrapper around (None: of no interest), in an article
     stack: list[tuple[str, int, bool, list[int] | None, bool]] = [("", 0, False, kept, False)]
     words: list[str] = []
-    linked = link_depth = at = 0
+    linked = link_depth = paragraphs = at = 0
 
     def close_block():
         nonlocal linked
@@ -123,12 +131,13 @@ def read_page(source: str, wrappers: set[int]) -> tuple[Page, dict[int, list[int
         linked = 0
 
     def pop_to(tag: str, stop: frozenset = frozenset()):
-        nonlocal link_depth
+        nonlocal link_depth, paragraphs
         for i in range(len(stack) - 1, 0, -1):
             if stack[i][0] == tag:
                 if tag not in INLINE or any(s[0] not in INLINE for s in stack[i:]):
                     close_block()
                 link_depth -= sum(s[0] == "a" for s in stack[i:])
+                paragraphs -= sum(s[0] == "p" for s in stack[i:])
                 del stack[i:]
                 return
             if stack[i][0] in stop:
@@ -158,7 +167,7 @@ def read_page(source: str, wrappers: set[int]) -> tuple[Page, dict[int, list[int
         if tag in ("p", "li", "tr", "dt", "dd", "option"):
             pop_to(tag, frozenset(("ul", "ol", "table", "dl", "div", "article", "section", "blockquote")))
         if tag not in INLINE:
-            if "p" in (s[0] for s in stack):
+            if paragraphs:
                 pop_to("p", frozenset(("table", "div", "article", "section")))
             close_block()
         elif tag in ("br", "td", "th", "img"):
@@ -181,9 +190,10 @@ def read_page(source: str, wrappers: set[int]) -> tuple[Page, dict[int, list[int
         if tag not in INLINE and tag not in ("p", "li", "tr") and not dropped:
             page.parents.append(node)
             page.tags.append(tag)
-            page.labels.append(".".join([tag, *sorted(re.sub(r"\d+", "", named.get("class", "")).split())]))
+            page.labels.append(".".join([tag, *sorted(re.sub(r"[\d>]+", "", named.get("class", "")).split())]))
             node = len(page.tags) - 1
         link_depth += tag == "a"
+        paragraphs += tag == "p"
         stack.append((tag, node, dropped, held, in_article))
     close_block()
     return page, left_out, kept

@@ -18,11 +18,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.textbatch import SpanHash, map_slices, mix, sums_by_text, with_struct
+from keyflow.llm.textbatch import SpanHash, map_slices, mix, sums_by_text, unused, with_struct
 
 SAMPLE_DOCUMENTS = 200  # labelled documents read for each language
 SAMPLE_CHARACTERS = 30_000  # and how much of their text is learned
-MAX_LANGUAGES = 256  # the most frequent labels; others are taken for mistakes
+ALL_CHARACTERS = 256 * SAMPLE_CHARACTERS  # of more languages each learns less
 LONGEST_WORD = 64  # longer runs of letters, as in scripts without spaces, are read in pieces
 UNKNOWN = "und"
 
@@ -177,12 +177,13 @@ def learn(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: in
 
     Rows are chosen by a hash of their id, about ``documents`` a language, and
     have equal shares in the ``characters`` that are learned.
-    Without labelled rows there is no parser.
+    All labels are learned. Without labelled rows there is no parser.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()}
+    counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return None
+    characters = min(characters, max(1, ALL_CHARACTERS // len(counts)))
     share = F.create_map(*chain.from_iterable((F.lit(k), F.lit(min(1.0, documents / n))) for k, n in counts.items()))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rows = (labelled.where(place < F.try_element_at(share, F.col("lang")))
@@ -212,12 +213,15 @@ def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:
 
 
 def relabel(docs: DataFrame, parser: CrossParser | None) -> DataFrame:
-    """The rows of ``docs`` whose language is known, with ``lang`` as found from their text."""
+    """The rows of ``docs`` whose language is known, with ``lang`` as found from their text.
+
+    Rows whose text is null or has no letter go. Repeated rows are judged each; very long texts are read whole.
+    """
     if parser is None:
         return docs.limit(0)
-    found = with_struct(docs, "language_found", lambda _, data, offsets: {"name": predict(parser, data, offsets)[0]}, "name string")
-    return (found.where(F.col("language_found.name") != UNKNOWN).withColumn("lang", F.col("language_found.name"))
-            .drop("language_found"))
+    name = unused(docs, "found")
+    found = with_struct(docs, name, lambda _, data, offsets: {"lang": predict(parser, data, offsets)[0]}, "lang string")
+    return found.where(F.col(f"{name}.lang") != UNKNOWN).withColumn("lang", F.col(f"{name}.lang")).drop(name)
 
 
 def identify(docs: DataFrame, parser: CrossParser | None) -> DataFrame:

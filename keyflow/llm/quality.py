@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.textbatch import (SpanHash, found_again, sums_by_text, text_of_each, with_struct,
+from keyflow.llm.textbatch import (SpanHash, found_again, sums_by_text, text_of_each, unused, with_struct,
                                    word_spans)
 
 
@@ -137,6 +137,10 @@ def quality(docs: DataFrame, vocabulary: str | None = None, bands: dict[str, Ban
 
 
 def keep_good(docs: DataFrame, vocabulary: str | None = None, bands: dict[str, Band] = BANDS) -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with all their columns."""
-    _, kept = verdict("quality_found", F.col("lang"), bands)
-    return measured(docs, "quality_found", vocabulary).where(kept).drop("quality_found")
+    """The rows of ``docs`` that the rules keep, with all their columns.
+
+    A null or empty text has too few words and goes. Repeated rows are judged each; very long texts count whole.
+    """
+    found = unused(docs, "found")
+    _, kept = verdict(found, F.col("lang"), bands)
+    return measured(docs, found, vocabulary).where(kept).drop(found)

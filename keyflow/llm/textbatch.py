@@ -81,6 +81,13 @@ def with_struct(docs: DataFrame, name: str, fn: Callable, schema: str) -> DataFr
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, StructType.fromDDL(schema))]))
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, longer by underscores if ``df`` has such a column."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit value."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
