@@ -6,6 +6,9 @@ before it kept. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +50,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages on the documents of a folder."""
+def kept_documents(spark: SparkSession, tables_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """The documents of a folder, and what each stage but the last keeps of them."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for _, stage in STAGES[:-1]:
+    yield "input", docs
+    for name, stage in STAGES[:-1]:
         docs = cut(stage(spark, docs, tables_dir))
-    return STAGES[-1][1](spark, docs, tables_dir)
+        yield name, docs
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stages on the documents of a folder."""
+    for _, docs in kept_documents(spark, tables_dir):
+        kept = docs
+    return STAGES[-1][1](spark, kept, tables_dir)
+
+
+def report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and stage, the documents and tokens that come in and those that the stage removes.
+
+    Tokens are runs of characters other than white space. Packing removes nothing and has no rows.
+    """
+    totals = [(name, docs.groupBy("source").agg(F.count("*").alias("documents"), F.coalesce(
+        F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))), F.lit(0)).alias("tokens")))
+        for name, docs in kept_documents(spark, tables_dir)]
+    rows = []
+    for number, ((_, before), (name, after)) in enumerate(zip(totals, totals[1:]), 1):
+        left = after.select(F.col("source").alias("kept_source"), F.col("documents").alias("d"), F.col("tokens").alias("t"))
+        rows.append(before.join(left, before.source.eqNullSafe(left.kept_source), "left").select(
+            "source", F.lit(number).alias("stage_number"), F.lit(name).alias("stage"), "documents", "tokens",
+            (F.col("documents") - F.coalesce("d", F.lit(0))).alias("documents_removed"),
+            (F.col("tokens") - F.coalesce("t", F.lit(0))).alias("tokens_removed")))
+    return reduce(DataFrame.unionByName, rows)
