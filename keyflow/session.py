@@ -44,7 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local["):
+        if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         root = tempfile.mkdtemp(prefix="keyflow-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
