@@ -1,9 +1,11 @@
-"""Exact top-k search by BM25, with an inverted index for each shard of the documents.
-
-Statistics of words are global, so scores of different shards compare. Queries
-are whole texts: nearly every document has some of their words, so each query
-adds up the shares of all its words over a shard at once. The best of all
-shards are merged.
+"""Exact top-k search by BM25: an inverted index for each shard of the documents, searched with block-max pruning.
+
+Statistics of words are global, so scores of different shards compare and the
+best of all shards are merged. Within a shard, documents stand in blocks, and
+for each word the greatest share it adds to any document of a block is known.
+A document is scored only if the bounds of the query's words reach the score
+that enough documents are known to have. That is the pivot test of WAND, made
+for all documents of a shard at once.
 """
 
 from __future__ import annotations
@@ -17,9 +19,11 @@ from keyflow.llm.lineage import cut
 from keyflow.llm.textbatch import SpanHash, map_slices, text_of_each, text_slices, word_spans
 
 K1, B = 1.2, 0.75
-SHARD_BYTES = 16 << 20  # text indexed by one task
-BLOCK_WORDS = 1 << 17  # different words of the queries that one task answers together
-COMMON = 8  # a word in more than one of so many documents has a share for every document
+SHARD_BYTES = 32 << 20  # text indexed by one task
+BLOCK_WORDS = 1 << 19  # different words of the queries that one task answers together
+BLOCK = 64  # documents of a shard that share their bounds
+FIRST = 4096  # places of a query's weightiest words that are looked up for the first threshold
+READ = 0.3  # words are read until the bounds of the others are this share of the threshold
 
 
 def terms_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -34,19 +38,37 @@ def terms_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def index_shard(texts: pa.Table) -> pa.Table:
-    """One row with the documents by id, their numbers of words, and for each word its documents and counts there."""
+    """One row with a shard's different texts, their documents and, for each word, the texts that have it and how often.
+
+    Texts are sorted by their most common word and their length, so that those
+    of a block are alike and its bounds are tight. ``by_text`` lists the same
+    places text by text, and ``ids`` the documents of each text in order.
+    """
     texts = texts.sort_by("doc_id")
-    parts, sizes, n = [], [], 0
+    parts, sizes, whole, n = [], [], [], 0
     for _, data, offsets in text_slices(iter(texts.to_batches())):
         text, term, count, size = terms_of(data, offsets)
         parts.append((text + n, term, count))
         sizes.append(size)
+        whole.append(SpanHash(data)(offsets[:-1], offsets[1:]))
         n += len(size)
     text, term, count = map(np.concatenate, zip(*parts))
-    order = np.argsort(term, kind="stable")
-    term, df = np.unique(term, return_counts=True)
-    columns = {"ids": texts["doc_id"].to_numpy(), "sizes": np.concatenate(sizes), "words": term, "df": df.astype("<u4"),
-               "places": text[order].astype("<u4"), "counts": count[order].astype("<u4")}
+    _, first, copy_of = np.unique(np.concatenate(whole), return_index=True, return_inverse=True)
+    kept = first[copy_of[text]] == text
+    text, term, count = copy_of[text[kept]], term[kept], count[kept]
+    sizes = np.concatenate(sizes)[first]
+    words, of, df = np.unique(term, return_inverse=True, return_counts=True)
+    common = np.zeros(len(first), np.int64)
+    np.maximum.at(common, text, df[of] * len(words) + of)
+    order = np.lexsort((sizes, common))
+    place = np.empty(len(first), np.int64)
+    place[order] = np.arange(len(first))
+    text, copy_of = place[text], place[copy_of]
+    by_word = np.lexsort((text, of))
+    columns = {"ids": texts["doc_id"].to_numpy()[np.argsort(copy_of, kind="stable")], "copies": np.bincount(copy_of).astype("<u4"),
+               "sizes": sizes[order], "words": words, "df": df.astype("<u4"),
+               "places": text[by_word].astype("<u4"), "counts": count[by_word].astype("<u4"),
+               "by_text": np.argsort(text[by_word], kind="stable").astype("<u4")}
     return pa.table({name: pa.array([x.tobytes()], pa.binary()) for name, x in columns.items()})
 
 
@@ -58,44 +80,97 @@ def block_of_queries(asked: pa.Table) -> pa.Table:
     return pa.table({name: pa.array([x.tobytes()], pa.binary()) for name, x in columns.items()})
 
 
-def best_documents(row: dict[str, np.ndarray], mean_words: float, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, document and score of the best ``k`` documents of a shard for each query of a block.
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several spans, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Shard:
+    """A shard's index, ready to answer queries."""
+
+    def __init__(self, row: dict[str, np.ndarray], mean_words: float):
+        self.ids, self.words = row["ids"], row["words"]
+        self.copies, self.df, self.places = (row[name].astype(np.int64) for name in ("copies", "df", "places"))
+        self.documents = np.cumsum(self.copies) - self.copies
+        self.starts = np.cumsum(self.df) - self.df
+        norm = K1 * (1 - B + B * row["sizes"] / mean_words)
+        self.shares = row["counts"] * (K1 + 1) / (row["counts"] + norm[self.places])
+        word = np.repeat(np.arange(len(self.df)), self.df)
+        self.text_words, self.text_shares = word[row["by_text"]], self.shares[row["by_text"]]
+        self.lengths = np.bincount(self.places, minlength=len(self.copies))
+        self.texts = np.cumsum(self.lengths) - self.lengths
+        block = self.places // BLOCK
+        new = np.flatnonzero(np.diff(word * len(self.copies) + block, prepend=-1))
+        self.block, self.bounds = block[new], np.maximum.reduceat(self.shares, new) if len(new) else self.shares
+        self.blocks = np.bincount(word[new], minlength=len(self.df))
+        self.first_block = np.cumsum(self.blocks) - self.blocks
+        self.greatest = np.maximum.reduceat(self.bounds, self.first_block) if len(new) else self.bounds
+        self.weights = np.zeros(len(self.df))  # of the present query's words
+
+    def sums(self, words: np.ndarray) -> np.ndarray:
+        """What some of the query's words add to each text."""
+        at = spans(self.starts[words], self.df[words])
+        return np.bincount(self.places[at], np.repeat(self.weights[words], self.df[words]) * self.shares[at], len(self.copies))
+
+    def scores(self, texts: np.ndarray) -> np.ndarray:
+        """Whole scores. Words are added in the order of their hashes, so equal texts have equal scores in every shard."""
+        at = spans(self.texts[texts], self.lengths[texts])
+        return np.bincount(np.repeat(np.arange(len(texts)), self.lengths[texts]),
+                           self.weights[self.text_words[at]] * self.text_shares[at], len(texts))
+
+    def least(self, texts: np.ndarray, scores: np.ndarray, own: int, k: int) -> float:
+        """The score that ``k`` documents with these texts have, the query's own left out; 0 if there are fewer."""
+        order = np.argsort(-scores)
+        enough = np.searchsorted(np.cumsum((self.copies[texts] - (texts == own))[order]), k)
+        return scores[order[enough]] if enough < len(order) else 0.0
+
+    def threshold(self, known: np.ndarray, own: int, k: int) -> float:
+        """What ``k`` documents reach for sure: the whole scores of the texts that lead so far."""
+        leading = np.flatnonzero(known)
+        if len(leading) > 2 * k:
+            leading = leading[np.argpartition(known[leading], -2 * k)[-2 * k:]]
+        return self.least(leading, self.scores(leading), own, k) * (1 - 1e-9)  # sums in another order differ a little
+
+    def best(self, query: int, words: np.ndarray, idf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``k`` documents but the query's own, and their scores; of equal scores the first ids."""
+        self.weights[words] = idf
+        bounds = idf * self.greatest[words]
+        order = np.argsort(-bounds)
+        words, rest = words[order], bounds.sum() - np.cumsum(bounds[order])
+        at = np.flatnonzero(self.ids == query)
+        own = np.searchsorted(self.documents, at[0], "right") - 1 if len(at) else -1
+        first = max(1, np.searchsorted(np.cumsum(self.df[words]), FIRST))
+        least = self.threshold(self.sums(words[:first]), own, k)
+        read = len(words) - np.searchsorted(rest[::-1], least * READ, "right") + 1
+        known, unread = self.sums(words[:read]), words[read:]
+        at = spans(self.first_block[unread], self.blocks[unread])
+        more = np.bincount(self.block[at], np.repeat(self.weights[unread], self.blocks[unread]) * self.bounds[at],
+                           -(-len(self.copies) // BLOCK))
+        texts = np.flatnonzero(known + np.repeat(more, BLOCK)[:len(known)] >= max(least, self.threshold(known, own, k)))
+        scores = self.scores(texts)
+        self.weights[words] = 0
+        good = (scores >= self.least(texts, scores, own, k)) & (scores > 0)
+        texts, scores = texts[good], scores[good]
+        first = np.minimum(self.copies[texts], k + 1)  # one may be the query
+        ids, scores = self.ids[spans(self.documents[texts], first)], np.repeat(scores, first)
+        ids, scores = ids[ids != query], scores[ids != query]
+        best = np.lexsort((ids, -scores))[:k]
+        return ids[best], scores[best]
 
-    Words are added in the order of their hashes, so equal texts have equal
-    scores in every shard; of these the first ids are taken.
-    """
-    ids, words, sizes = row["ids"], row["words"], row["sizes"]
-    bounds = np.concatenate([[0], np.cumsum(row["df"], dtype=np.int64)])
-    terms, first, of = np.unique(row["terms"], return_index=True, return_inverse=True)
-    at = np.minimum(np.searchsorted(words, terms), len(words) - 1) if len(words) else np.zeros(len(terms), np.int64)
-    known = words[at] == terms if len(words) else np.zeros(len(terms), bool)
-    norm = K1 * (1 - B + B * sizes / mean_words)
-    shares: list[tuple[np.ndarray | None, np.ndarray] | None] = [None] * len(terms)
-    for i in np.flatnonzero(known).tolist():
-        span = slice(bounds[at[i]], bounds[at[i] + 1])
-        docs, count = row["places"][span], row["counts"][span]
-        share = row["idf"][first[i]] * (count * (K1 + 1) / (count + norm[docs]))
-        if len(docs) * COMMON > len(ids):
-            every = np.zeros(len(ids))
-            every[docs] = share
-            shares[i] = None, every
-        else:
-            shares[i] = docs.astype(np.int64), share
-    found = []
+
+def best_documents(row: dict[str, np.ndarray], mean_words: float, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, document and score of the best ``k`` documents of a shard for each query of a block."""
+    shard = Shard(row, mean_words)
+    at = np.searchsorted(shard.words, row["terms"])
+    known = np.append(shard.words, 0)[at] == row["terms"]
+    known &= at < len(shard.words)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     ends = np.cumsum(row["lengths"])
     for query, a, b in zip(row["queries"].tolist(), (ends - row["lengths"]).tolist(), ends.tolist()):
-        score = np.zeros(len(ids))
-        for i in of[a:b][known[of[a:b]]].tolist():
-            docs, share = shares[i]
-            if docs is None:
-                score += share
-            else:
-                score[docs] += share
-        score[np.searchsorted(ids, query):np.searchsorted(ids, query, "right")] = 0
-        least = np.partition(score, -k)[-k] if len(score) > k else 0.0
-        best = np.flatnonzero((score >= least) & (score > 0))
-        best = best[np.argsort(-score[best], kind="stable")[:k]]
-        found.append((np.full(len(best), query), ids[best], score[best]))
+        here = known[a:b]
+        if here.any():
+            ids, scores = shard.best(query, at[a:b][here], row["idf"][a:b][here], k)
+            found.append((np.full(len(ids), query), ids, scores))
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -106,14 +181,14 @@ def top_k(docs: DataFrame, queries: DataFrame, mean_words: float, k: int, shards
     ``idf``. Shards and blocks of queries are indexed once; then every shard
     meets every block, one such pair in memory at a time.
     """
-    types = {"ids": "<i8", "sizes": "<i8", "words": "<i8", "df": "<u4", "places": "<u4", "counts": "<u4",
-             "queries": "<i8", "lengths": "<i8", "terms": "<i8", "idf": "<f8"}
+    types = {"ids": "<i8", "copies": "<u4", "sizes": "<i8", "words": "<i8", "df": "<u4", "places": "<u4", "counts": "<u4",
+             "by_text": "<u4", "queries": "<i8", "lengths": "<i8", "terms": "<i8", "idf": "<f8"}
     schema = lambda names: ", ".join(f"{name} binary" for name in names)
     index = cut(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                 .groupBy(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
-                .applyInArrow(index_shard, schema(list(types)[:6])))
+                .applyInArrow(index_shard, schema(list(types)[:8])))
     asked = cut(queries.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-                .applyInArrow(block_of_queries, schema(list(types)[6:])))
+                .applyInArrow(block_of_queries, schema(list(types)[8:])))
 
     def search(batches):
         for rows in batches:
@@ -131,7 +206,7 @@ def similar_documents(docs: DataFrame, chosen: Column, k: int = 10) -> DataFrame
     """For every document that ``chosen`` selects, the ``k`` other documents that best match its text.
 
     The query is every different word of the text that another document has
-    too. Returns ``query_id``, ``rank``,
+    too, however long the text is. Returns ``query_id``, ``rank``,
     ``doc_id`` and ``score``; of equal scores the smaller id comes first.
     Documents with the query's own id, and without any of its words, are never
     results. Ids are whole numbers; a document without an id is not searched.

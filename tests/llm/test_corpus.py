@@ -3,6 +3,8 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from keyflow.llm import language, language_model, near_duplicates, packing, search
@@ -147,6 +149,29 @@ def test_blocks_of_queries_and_shards_give_the_same_results(frame, monkeypatch):
     assert sorted(search.similar_documents(docs, F.lit(True), k=3).collect()) == sorted(whole)
 
 
+def test_pruned_search_equals_whole_sums_and_scores_few_texts(monkeypatch):
+    pick = random.Random(12)
+    words = vocabulary(pick, 3000)
+    texts = [" ".join(words[min(int(pick.expovariate(0.004)), 2999)] for _ in range(pick.randrange(5, 60))) for _ in range(1500)]
+    texts += [texts[3]] * 40 + [texts[7] + " more"] + [""] * 3
+    row = search.index_shard(pa.table({"doc_id": range(len(texts)), "text": texts}))
+    types = {"copies": "<u4", "df": "<u4", "places": "<u4", "counts": "<u4", "by_text": "<u4"}
+    shard = search.Shard({c: np.frombuffer(row[c][0].as_buffer(), types.get(c, "<i8")) for c in row.column_names}, 30.0)
+    scored = []
+    whole = search.Shard.scores
+    monkeypatch.setattr(search.Shard, "scores", lambda self, docs: scored.append(len(docs)) or whole(self, docs))
+    for query in range(0, len(texts), 20):
+        asked = np.unique(shard.text_words[np.isin(shard.text_words, pick.sample(range(len(shard.words)), 60))])
+        idf = np.log(1 + len(texts) / shard.df[asked])
+        shard.weights[asked] = idf
+        every = np.repeat(whole(shard, np.arange(len(shard.copies))), shard.copies)
+        shard.weights[asked] = 0
+        want = sorted((-s, i) for s, i in zip(every.tolist(), shard.ids.tolist()) if i != query and s > 0)[:10]
+        ids, scores = shard.best(query, asked, idf, 10)
+        assert list(zip((-scores).tolist(), ids.tolist())) == want
+    assert np.mean(scored) < len(shard.copies) / 10
+
+
 def test_probabilities_equal_a_plain_kneser_ney_model(frame):
     pick = random.Random(9)
     words = vocabulary(pick, 60)
