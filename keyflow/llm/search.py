@@ -19,8 +19,8 @@ from keyflow.llm.lineage import cut
 from keyflow.llm.textbatch import SpanHash, map_slices, text_of_each, text_slices, word_spans
 
 K1, B = 1.2, 0.75
-SHARD_BYTES = 32 << 20  # text indexed by one task
-BLOCK_WORDS = 1 << 19  # different words of the queries that one task answers together
+SHARD_BYTES = 16 << 20  # text indexed by one task
+BLOCK_WORDS = 1 << 18  # different words of the queries that one task answers together
 BLOCK = 64  # documents of a shard that share their bounds
 FIRST = 4096  # places of a query's weightiest words that are looked up for the first threshold
 READ = 0.3  # words are read until the bounds of the others are this share of the threshold
@@ -90,17 +90,17 @@ class Shard:
 
     def __init__(self, row: dict[str, np.ndarray], mean_words: float):
         self.ids, self.words = row["ids"], row["words"]
-        self.copies, self.df, self.places = (row[name].astype(np.int64) for name in ("copies", "df", "places"))
+        self.copies, self.df, self.places = row["copies"].astype(np.int64), row["df"].astype(np.int64), row["places"]
         self.documents = np.cumsum(self.copies) - self.copies
         self.starts = np.cumsum(self.df) - self.df
         norm = K1 * (1 - B + B * row["sizes"] / mean_words)
         self.shares = row["counts"] * (K1 + 1) / (row["counts"] + norm[self.places])
-        word = np.repeat(np.arange(len(self.df)), self.df)
+        word = np.repeat(np.arange(len(self.df), dtype=np.int32), self.df)
         self.text_words, self.text_shares = word[row["by_text"]], self.shares[row["by_text"]]
         self.lengths = np.bincount(self.places, minlength=len(self.copies))
         self.texts = np.cumsum(self.lengths) - self.lengths
         block = self.places // BLOCK
-        new = np.flatnonzero(np.diff(word * len(self.copies) + block, prepend=-1))
+        new = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (block[1:] != block[:-1])])[:len(word)])
         self.block, self.bounds = block[new], np.maximum.reduceat(self.shares, new) if len(new) else self.shares
         self.blocks = np.bincount(word[new], minlength=len(self.df))
         self.first_block = np.cumsum(self.blocks) - self.blocks
