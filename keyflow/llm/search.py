@@ -20,7 +20,7 @@ from keyflow.llm.textbatch import SpanHash, map_slices, text_of_each, text_slice
 
 K1, B = 1.2, 0.75
 SHARD_BYTES = 16 << 20  # text indexed by one task
-BLOCK_WORDS = 1 << 18  # different words of the queries that one task answers together
+BLOCK_WORDS = 1 << 20  # different words of the queries that one task answers together
 BLOCK = 64  # documents of a shard that share their bounds
 FIRST = 4096  # places of a query's weightiest words that are looked up for the first threshold
 READ = 0.3  # words are read until the bounds of the others are this share of the threshold
