@@ -2,7 +2,8 @@
 
 Only suffixes smaller than their successor are sorted by comparing them. The
 others follow from one scan over the buckets of first bytes: within a bucket
-they stand in the order of their successors.
+they stand in the order of their successors. A string stands twice where
+neighbours of the array have a common prefix of its length.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from keyflow.llm.repeats import Windows, remove, repeats, span_mask
-from keyflow.llm.textbatch import SpanHash, text_of_each
+from keyflow.llm.textbatch import text_of_each
 
 WIDTH = 400
 
@@ -57,6 +58,20 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate(order)
 
 
+def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
+    """How many bytes each suffix in ``order`` has in common with the one before it, up to ``depth``; 0 for the first."""
+    words = np.ascontiguousarray(sliding_window_view(np.append(text, np.zeros(depth + 8, np.uint8)), 8)).view("<u8").ravel()
+    common = np.zeros(len(order), np.int64)
+    equal = np.arange(1, len(order))  # as far as they were read, eight bytes at a time
+    for at in range(0, depth, 8):
+        differ = words[order[equal] + at] ^ words[order[equal - 1] + at]
+        common[equal] = np.bitwise_count((differ & -differ) - np.uint64(1)).astype(np.int64) // 8 + at
+        equal = equal[differ == 0]
+    end = len(text) - np.maximum(order[1:], order[:-1])
+    common[1:] = np.minimum(common[1:], np.minimum(end, depth))
+    return common
+
+
 def repeated_in(data: np.ndarray, offsets: np.ndarray, width: int = WIDTH) -> list[np.ndarray]:
     """For each text, which of its windows also start elsewhere among the texts."""
     start = np.zeros(len(data), bool)
@@ -64,8 +79,7 @@ def repeated_in(data: np.ndarray, offsets: np.ndarray, width: int = WIDTH) -> li
     start[:max(0, len(data) - width + 1)] = text[:max(0, len(data) - width + 1)] == text[width - 1:]
     order = suffix_array(data, width)
     order = order[start[order]]
-    windows = SpanHash(data).windows(width)[order]
-    same = windows[1:] == windows[:-1]  # neighbours whose common prefix has the whole width
+    same = common_prefixes(data, order, width)[1:] == width
     again = np.zeros(len(data), bool)
     again[order[1:][same]] = again[order[:-1][same]] = True
     return [again[a:b] for a, b in zip(offsets, offsets[1:])]

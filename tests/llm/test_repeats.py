@@ -1,4 +1,5 @@
 import hashlib
+import os
 import random
 from collections import Counter
 
@@ -6,7 +7,7 @@ import numpy as np
 
 from keyflow.llm import repeats
 from keyflow.llm.fm_index import deduplicated_passages, without_passages
-from keyflow.llm.suffix_array import deduplicated_bytes, suffix_array
+from keyflow.llm.suffix_array import common_prefixes, deduplicated_bytes, suffix_array
 
 
 def made_texts():
@@ -97,3 +98,12 @@ def test_suffixes_are_in_order():
 def test_no_rows(frame):
     assert deduplicated_bytes(frame(["x"]).limit(0)).count() == 0
     assert deduplicated_passages(frame(["x"]).limit(0)).count() == 0
+
+
+def test_common_prefixes_of_neighbours():
+    pick = random.Random(5)
+    for size in (0, 1, 7, 60, 400):
+        text = bytes(pick.choice(b"\x00\x00ab") for _ in range(size)) * 2
+        order = suffix_array(np.frombuffer(text, np.uint8), 30) if text else np.empty(0, np.int64)
+        want = [0] * bool(text) + [min(30, len(os.path.commonprefix([text[a:], text[b:]]))) for a, b in zip(order, order[1:])]
+        assert common_prefixes(np.frombuffer(text, np.uint8), order, 30).tolist() == want
