@@ -23,6 +23,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 
 CHUNK = 10_000  # rows of a result returned at once
+TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}  # the default would cut microseconds off
 
 
 class VersionLookup(StatefulProcessor):
@@ -97,13 +98,13 @@ class VersionLookup(StatefulProcessor):
 
 def _looked_up(stream: DataFrame, table: DataFrame, place: str, lookup: VersionLookup) -> DataFrame:
     """Rows of ``stream`` (``key``, ``record``) with the ``version`` that the lookup finds; ``place`` orders both sides."""
-    text = lambda c: F.to_json(c, {"ignoreNullFields": "false"})
+    text = lambda c: F.to_json(c, {"ignoreNullFields": "false", **TIMES})
     both = stream.select("key", place, text("record").alias("record"), F.lit(None).cast("string").alias("version")).unionByName(
         table.select("key", place, F.lit(None).cast("string").alias("record"), text("version").alias("version")))
     found = both.withColumnRenamed(place, "place").groupBy("key").transformWithStateInPandas(
         lookup, "key string, record string, version string", "append", "none")
-    return found.select("key", F.from_json("record", stream.schema["record"].dataType).alias("record"),
-                        F.from_json("version", table.schema["version"].dataType).alias("version"))
+    return found.select("key", F.from_json("record", stream.schema["record"].dataType, TIMES).alias("record"),
+                        F.from_json("version", table.schema["version"].dataType, TIMES).alias("version"))
 
 
 def count_changelog_stream(records: DataFrame, key: str = "key") -> DataFrame:

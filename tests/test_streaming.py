@@ -191,6 +191,20 @@ def test_asof_join_stream_keeps_versions_for_late_records(spark, scratch_dir):
     assert got == {1: (1, 30), 2: (1, 30), 4: (3, 2**31 - 1), 5: (2, None), 6: (1, 30), 8: (5, 5), 9: (3, 2**31 - 1)}
 
 
+def test_asof_join_stream_keeps_microseconds(spark, scratch_dir):
+    from keyflow.streaming.stateful import asof_join_stream
+    rows = spark.sql("""select * from values ('table', 'a', 1767225600000001, 1L, 1767225600000007, false),
+        ('stream', 'a', 1767225600123456, 2L, null, null) as t(side, key, micros, offset, seen, tombstone)""")
+    rows.select("side", "key", F.timestamp_micros("micros").alias("ts"), "offset", F.timestamp_micros("seen").alias("seen"),
+                "tombstone").write.parquet(f"{scratch_dir}/rows")
+    read = spark.readStream.schema("side string, key string, ts timestamp, offset long, seen timestamp, tombstone boolean").parquet(
+        f"{scratch_dir}/rows")
+    _run_to(asof_join_stream(read.where("side = 'stream'"), read.where("side = 'table'"), ["key", "ts", "offset"],
+                             ["seen", "offset", "tombstone"]), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    found = spark.read.parquet(f"{scratch_dir}/out").select(F.unix_micros("ts"), F.unix_micros("table_seen")).collect()
+    assert [tuple(r) for r in found] == [(1767225600123456, 1767225600000007)]
+
+
 def test_stream_table_enrich_pipeline(spark, small, scratch_dir):
     staged = f"{scratch_dir}/users"
     stage_topic(user_log(spark, small), staged, chunks=3)
