@@ -1,7 +1,10 @@
 """Physical-plan properties that matter at scale."""
 
+import re
+
 import pytest
 
+from keyflow.operators.joins import interval_join
 from keyflow.plans import frames, ingest, users, words
 
 
@@ -60,3 +63,25 @@ def test_counting_keys_does_not_move_values(spark, medium):
     plan = users.count_by_key(spark, medium)._jdf.queryExecution().optimizedPlan().toString()
     moved = plan.split("RepartitionByExpression")[1].split("Project [")[1].split("]")[0]
     assert "key#" in moved and "value" not in moved
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_both_sides_of_a_self_join_share_one_shuffle(spark, medium, no_broadcast):
+    df = users.windowed_self_join(spark, medium)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"(?<!\], )Exchange hashpartitioning", final)) == 1
+
+
+def test_pairs_meet_once_at_every_distance_from_a_bucket_border(spark, no_broadcast):
+    times = [*range(0, 100, 3), 39, 40, 41, 79, 80, 81]
+    rows = [("k", i, t) for i, t in enumerate(times)]
+    side = spark.createDataFrame(rows + rows[::4], "key string, id int, ms long").selectExpr("key", "id", "timestamp_millis(ms) as ts")
+    got = interval_join(side, side, 10, record_id=["id"]).select("left_id", "right_id").collect()
+    assert sorted(map(tuple, got)) == [(i, j) for i, x in enumerate(times) for j, y in enumerate(times) if abs(x - y) <= 10]
