@@ -85,3 +85,7 @@ def test_pairs_meet_once_at_every_distance_from_a_bucket_border(spark, no_broadc
     side = spark.createDataFrame(rows + rows[::4], "key string, id int, ms long").selectExpr("key", "id", "timestamp_millis(ms) as ts")
     got = interval_join(side, side, 10, record_id=["id"]).select("left_id", "right_id").collect()
     assert sorted(map(tuple, got)) == [(i, j) for i, x in enumerate(times) for j, y in enumerate(times) if abs(x - y) <= 10]
+
+
+def test_late_records_need_no_shuffle_to_remove_copies(spark, medium):
+    assert not re.search(r"hashpartitioning\(partition#\d+, offset#", plan(users.stream_late_records(spark, medium)))
