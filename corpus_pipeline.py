@@ -9,11 +9,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm import fm_index, language, near_duplicates, packing, quality
 from keyflow.llm.lineage import cut
+from keyflow.llm.textbatch import map_slices, word_spans
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -66,19 +68,26 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return STAGES[-1][1](spark, kept, tables_dir)
 
 
+def tokens_by_source(docs: DataFrame) -> DataFrame:
+    """The number of documents and of tokens of each source."""
+    tokens = map_slices(docs.select("source", "text"), lambda rows, data, offsets: {
+        "source": rows.column(0), "tokens": np.diff(word_spans(data, offsets)[2])}, "source string, tokens long")
+    return tokens.groupBy("source").agg(F.count("*").alias("documents"), F.sum("tokens").alias("tokens"))
+
+
 def report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source and stage, the documents and tokens that come in and those that the stage removes.
 
     Tokens are runs of characters other than white space. Packing removes nothing and has no rows.
     """
-    totals = [(name, docs.groupBy("source").agg(F.count("*").alias("documents"), F.coalesce(
-        F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))), F.lit(0)).alias("tokens")))
-        for name, docs in kept_documents(spark, tables_dir)]
-    rows = []
-    for number, ((_, before), (name, after)) in enumerate(zip(totals, totals[1:]), 1):
-        left = after.select(F.col("source").alias("kept_source"), F.col("documents").alias("d"), F.col("tokens").alias("t"))
-        rows.append(before.join(left, before.source.eqNullSafe(left.kept_source), "left").select(
-            "source", F.lit(number).alias("stage_number"), F.lit(name).alias("stage"), "documents", "tokens",
-            (F.col("documents") - F.coalesce("d", F.lit(0))).alias("documents_removed"),
-            (F.col("tokens") - F.coalesce("t", F.lit(0))).alias("tokens_removed")))
-    return reduce(DataFrame.unionByName, rows)
+    counted = [tokens_by_source(docs).select("source", F.lit(number).alias("stage_number"), "documents", "tokens")
+               for number, (_, docs) in enumerate(kept_documents(spark, tables_dir))]
+    # what a stage keeps comes in at the next one, so each table is counted once
+    stages = Window.partitionBy("source").orderBy(F.desc("stage_number"))
+    left = lambda name: F.coalesce(F.lag(name).over(stages), F.lit(0))
+    names = F.array(*(F.lit(name) for name, _ in STAGES))
+    return (reduce(DataFrame.unionByName, counted)
+            .withColumns({"documents_removed": F.col("documents") - left("documents"), "tokens_removed": F.col("tokens") - left("tokens")})
+            .where(F.col("stage_number") < len(counted) - 1)
+            .select("source", (F.col("stage_number") + 1).alias("stage_number"), names[F.col("stage_number")].alias("stage"),
+                    "documents", "tokens", "documents_removed", "tokens_removed"))

@@ -40,6 +40,17 @@ def test_stages_remove_what_they_should_and_the_report_adds_up(spark, scratch_di
     assert report[report.stage_number == 1].tokens.sum() - report.tokens_removed.sum() == left
 
 
+def test_the_report_counts_what_a_stage_keeps_once(spark, frame, monkeypatch):
+    docs = frame(["a b c", "d e", "f", None])
+    kept = [("input", docs), *((name, docs.where(f"doc_id < {n}")) for (name, _), n in zip(corpus_pipeline.STAGES, (3, 2, 2, 0)))]
+    monkeypatch.setattr(corpus_pipeline, "kept_documents", lambda *_: iter(kept))
+    report = corpus_pipeline.report(spark, "")
+    assert report._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 5
+    assert [tuple(r)[1:] for r in report.orderBy("stage_number").collect()] == [
+        (1, "language identification", 4, 6, 1, 0), (2, "quality rules", 3, 6, 1, 1),
+        (3, "near-duplicate removal", 2, 5, 0, 0), (4, "repeated-passage removal", 2, 5, 2, 5)]
+
+
 def test_stages_keep_columns_named_like_their_own(spark, frame):
     text = " ".join(f"{w}{i}" for i in range(12) for w in WORDS["en"][:8])
     docs = frame([text, text, None]).selectExpr("*", "1 as found", "2 as ROW_HASH", "3 as text_left", "4 as row")
