@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.labels import java_concat, pair_label, print_line
 from keyflow.operators.frames import bad_records, decode_frames, good_records
-from keyflow.operators.joins import interval_join
+from keyflow.operators.joins import stream_interval_join
 from keyflow.operators.tables import latest_by_key
 from keyflow.plans.users import action_lines, print_lines
 from keyflow.plans.words import count_words, serialize_counts, tokens
@@ -182,7 +182,7 @@ def windowed_self_join_stream(spark: SparkSession, topic_dir: str, output_dir: s
         recs = recs.withWatermark("ts", state_delay)
     side = recs.select(
         "key", "partition", "offset", "ts", F.col("value.name").alias("name"))
-    pairs = interval_join(side, side, within_ms)
+    pairs = stream_interval_join(side, side, within_ms)
     out = pairs.select("key", "left_partition", "left_offset", "right_partition", "right_offset", "ts",
                        pair_label(F.col("left_name"), F.col("right_name")).alias("value"))
     if print_label is None:
