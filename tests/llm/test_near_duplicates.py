@@ -1,6 +1,9 @@
 import random
 
-from keyflow.llm.near_duplicates import near_duplicates
+import numpy as np
+
+from keyflow.llm import near_duplicates as module
+from keyflow.llm.near_duplicates import near_duplicates, odd_sketch
 
 
 def edited(words, places, tag):
@@ -50,3 +53,28 @@ def test_pairs_within_a_large_family_of_less_similar_texts_are_found(frame):
                 root = [new if r == old else r for r in root]
     assert 400 < len(set(root)) < 510
     assert {r.doc_id: r.class_id for r in near_duplicates(frame(texts)).collect()} == dict(enumerate(root))
+
+
+def test_few_texts_of_a_family_of_less_similar_ones_are_compared_in_full(frame, monkeypatch):
+    """600 texts of one template, each pair just below the threshold (0.71): their sets are not read for all pairs."""
+    pick = random.Random(3)
+    words = [f"t{i}" for i in range(300)]
+    texts = [edited(words, [pick.randrange(i + 5, i + 55) for i in range(0, 300, 60)], f"f{n}") for n in range(600)]
+    compared, verified = [], module.verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(module, "verified", counted)
+    near_duplicates(frame(texts)).collect()
+    assert len(compared) == 1 or sum(compared[1:]) < len(texts), compared  # the first are a few for each text
+
+
+def test_odd_sketches_differ_in_no_more_bits_than_sets_differ_in_shingles():
+    pick = np.random.default_rng(4)
+    for size in (0, 1, 30, 2000):
+        shared, left, right = (pick.integers(0, 2**63, n, np.uint64) for n in (500, size, size // 3))
+        both = [np.concatenate([shared, own]) for own in (left, right)]
+        x, y = odd_sketch(np.repeat([0, 1], [len(b) for b in both]), np.concatenate(both), 2).reshape(2, -1)
+        assert min(size, 25) <= np.bitwise_count(x ^ y).sum() <= len(left) + len(right)
