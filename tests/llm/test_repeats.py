@@ -1,13 +1,16 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from keyflow.llm import repeats
-from keyflow.llm.fm_index import deduplicated_passages, without_passages
-from keyflow.llm.suffix_array import common_prefixes, deduplicated_bytes, suffix_array
+from keyflow.llm.fm_index import PASSAGES, deduplicated_passages, without_passages
+from keyflow.llm.suffix_array import BYTES, common_prefixes, deduplicated_bytes, suffix_array
 
 
 def made_texts():
@@ -107,3 +110,26 @@ def test_common_prefixes_of_neighbours():
         order = suffix_array(np.frombuffer(text, np.uint8), 30) if text else np.empty(0, np.int64)
         want = [0] * bool(text) + [min(30, len(os.path.commonprefix([text[a:], text[b:]]))) for a, b in zip(order, order[1:])]
         assert common_prefixes(np.frombuffer(text, np.uint8), order, 30).tolist() == want
+
+
+class InThisProcess:
+    """Stands for a table, so that what runs in tasks can be called here."""
+
+    def select(self, *_):
+        return self
+
+    def mapInArrow(self, run, _):
+        return run
+
+
+@pytest.mark.parametrize("windows", [PASSAGES, BYTES])
+def test_runs_of_many_texts_are_found_in_little_memory(windows):
+    pick = np.random.default_rng(6)
+    texts = [" ".join(map(str, pick.integers(0, 10**6, 400))) for _ in range(3000)]
+    batch = pa.RecordBatch.from_pydict({"node": list(range(3000)), "text": texts})
+    find = repeats.runs_of(InThisProcess(), windows)
+    tracemalloc.start()
+    found = sum(rows.num_rows for rows in find(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 3000 and peak < 80 << 20, (found, peak)
