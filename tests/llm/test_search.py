@@ -2,6 +2,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from keyflow.llm import search
 
@@ -14,3 +15,12 @@ def test_indexing_a_shard_takes_little_more_memory_than_its_index():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 7 * index.nbytes
+
+
+def test_indexes_do_not_pass_through_the_rows_of_the_search(frame, capsys):
+    """A row with a whole index, or several in one batch, would take many times its size in memory."""
+    found = search.similar_documents(frame([f"one two three{i}" for i in range(30)]), F.lit(True), k=2)
+    assert found.count() == 60
+    found.explain("simple")
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "binary" not in plan and "places" not in plan
