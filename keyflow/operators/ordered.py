join_stream_table: remove copies in the join's own shuffle

Symptom: join_stream_table wrote 632 MB to shuffles and read 823 MB for 73 MB of stored topics.
Evidence: both topics were shuffled by partition and offset to remove copies, then by key and hour for the join. Column pruning made the two readers of that second shuffle different, so frames were decoded and everything was shuffled twice.
Fix: copies are equal in key and time, so they are now removed side by side where the rows of a key's hour are sorted for the join, and both readers use one shuffle. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1509 -> 889 s, shuffle 6.71 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 49 -> 27 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 8550 -> 4245 s, shuffle 41.14 -> 16.98 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.41 GB, longest task 50 -> 79 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 1592 -> 851 s, shuffle 6.56 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 47 -> 29 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -21,11 +21,14 @@ sort (records of one key in one slice) and the size of the summaries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.sources.topics import distinct_records
+
 SLICE = "__slice"
 
 
@@ -90,18 +93,24 @@ def _combine(p: Prefix, inside: Column, before: Column) -> Column:
 
 
 def prefix_before(df: DataFrame, keys: list[str], order: list[str], slice_col: Column,
-                  prefixes: list[Prefix]) -> DataFrame:
+                  prefixes: list[Prefix], record_id: Sequence[str] = ()) -> DataFrame:
     """Add one column per :class:`Prefix`, aggregated over the rows of the
     same key that come strictly before each row in ``order``.
 
     ``order`` must be a total order within a key and ``slice_col`` must never
     decrease along it.  Rows with a null key column are dropped.
+
+    With ``record_id``, rows that agree in these columns are copies of one
+    record, equal in every column, and count once.  They are removed where the
+    rows of a slice meet, so that needs no shuffle of its own.
     """
-    base = df.where(_all_not_null(keys)).withColumn(SLICE, slice_col)
-    # The rows are read twice below, with different columns. A one-row generator
-    # keeps column pruning above it, so both readers share one scan and shuffle.
-    base = base.select(F.inline(F.array(F.struct(*base.columns))))
     part = [*keys, SLICE]
+    base = df.where(_all_not_null(keys)).withColumn(SLICE, slice_col)
+    if record_id:
+        slices = base.where(_all_not_null([SLICE])).repartition(*part)
+        base = distinct_records(_for_two_readers(slices, part), record_id, part, order)
+    else:
+        base = _for_two_readers(base)
     in_slice = Window.partitionBy(*part).orderBy(*order)
     before_row = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     inside = base.withColumns({"__pos": F.row_number().over(in_slice),
@@ -127,6 +136,14 @@ def prefix_before(df: DataFrame, keys: list[str], order: list[str], slice_col: C
                        *[f"__pre_{p.name}" for p in prefixes])
 
 
+def _for_two_readers(rows: DataFrame, beside: Sequence[str] = ()) -> DataFrame:
+    """The rows are read twice, with different columns.  A one-row generator
+    keeps column pruning above it, so both readers share one scan and shuffle.
+    Columns ``beside`` it stay known as those that the rows are hashed on."""
+    inside = F.struct(*[c for c in rows.columns if c not in beside])
+    return rows.select(*beside, F.inline(F.array(inside)))
+
+
 def _all_not_null(keys: list[str]) -> Column:
     cond = F.lit(True)
     for k in keys:

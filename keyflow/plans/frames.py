@@ -19,7 +19,7 @@ from keyflow.operators.tables import with_previous
 from keyflow.session import new_folder
 from keyflow.sources.registry import Registry
 from keyflow.sources.schema_store import SchemaStore
-from keyflow.sources.topics import (REGISTRY_SCHEMA, distinct_records, read_table, topic_path, user_frames,
+from keyflow.sources.topics import (RECORD_ID, REGISTRY_SCHEMA, distinct_records, read_table, topic_path, user_frames,
                                     user_log)
 
 TOPIC = "user-frames"
@@ -31,10 +31,12 @@ def registry(spark: SparkSession, tables_dir: str, topic: str = TOPIC) -> Regist
     return Registry.load(spark, topic_path(tables_dir, "schemas"), topic)
 
 
-def decoded(spark: SparkSession, tables_dir: str) -> Decoded:
+def decoded(spark: SparkSession, tables_dir: str, copies: bool = False) -> Decoded:
     """Distinct records of the framed topic, decoded (copies removed first,
-    so each record is decoded once)."""
-    return decode_frames(distinct_records(user_frames(spark, tables_dir)), registry(spark, tables_dir), TOPIC)
+    so each record is decoded once).  With ``copies`` they stay, for a join
+    that removes them where its records meet."""
+    frames = user_frames(spark, tables_dir)
+    return decode_frames(frames if copies else distinct_records(frames), registry(spark, tables_dir), TOPIC)
 
 
 def valid_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,9 +45,9 @@ def valid_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_frames(records, registry(spark, tables_dir), TOPIC, key=None).df.where("value_status = 'ok'")
 
 
-def _good_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _good_keyed(spark: SparkSession, tables_dir: str, copies: bool = False) -> DataFrame:
     """Valid records with a non-null key, as ``key`` text plus decoded fields."""
-    d = good_records(decoded(spark, tables_dir))
+    d = good_records(decoded(spark, tables_dir, copies))
     return d.where(F.col("key_text").isNotNull()).withColumn("tombstone", F.col("value").isNull())
 
 
@@ -147,9 +149,10 @@ def framed_stream_table_enrich(spark: SparkSession, tables_dir: str, slice_offse
                     pair_label(left, right).alias("value"))
 
 
-def _live_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _live_log(spark: SparkSession, tables_dir: str, copies: bool = False) -> DataFrame:
     log = user_log(spark, tables_dir).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    return distinct_records(log.select("partition", "offset", "ts", "key", "value")).select(
+    log = log.select("partition", "offset", "ts", "key", "value")
+    return (log if copies else distinct_records(log)).select(
         "key", "partition", "offset", "ts", F.col("value.name").alias("name"))
 
 
@@ -166,12 +169,12 @@ def join_stream_table(spark: SparkSession, tables_dir: str, inclusive: bool = Tr
     """Each user-topic record enriched with its key's decoded profile as of
     the record's time (never a later version); deleted or unknown keys give
     no row."""
-    stream = _live_log(spark, tables_dir)
-    table = (_good_keyed(spark, tables_dir)
+    stream = _live_log(spark, tables_dir, copies=True)
+    table = (_good_keyed(spark, tables_dir, copies=True)
              .select(F.col("key_text").alias("key"), "ts", "partition", "offset", "name", "age", "email",
                      "tombstone"))
     payload = ["partition", "offset", "name", "age", "email", "tombstone"]
-    j = asof_join(stream, table, payload, inclusive=inclusive, slice_seconds=slice_seconds)
+    j = asof_join(stream, table, payload, inclusive=inclusive, slice_seconds=slice_seconds, record_id=RECORD_ID)
     v = F.col("table_version")
     return j.where(v.isNotNull() & ~v.tombstone).select(
         "partition", "offset", "key", "ts", "name",

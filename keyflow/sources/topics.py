@@ -12,7 +12,9 @@ reading as null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,7 +120,8 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool =
     return df.select("partition", "offset", F.col("timestamp").alias("ts"), "key", "value")
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, record_id: Sequence[str] = RECORD_ID, together: Sequence[str] = (),
+                     order: Sequence[str] = ()) -> DataFrame:
     """Drop redelivered copies: one row per ``(partition, offset)``.
 
     Copies are equal in every column, so keeping any one is exact.  The
@@ -127,8 +130,19 @@ def distinct_records(df: DataFrame) -> DataFrame:
     partial aggregate would remove little; it would also have to sort every
     scan split (string and binary columns rule out hash aggregation).  After
     the exchange one sort per task serves the whole deduplication.
+
+    A next step that needs its rows ``together`` by some columns and in an
+    ``order`` brings copies side by side anyway, as they are equal in these
+    columns too.  Then they are removed there, in the exchange and the sort
+    of that step.
     """
-    return df.repartition(*RECORD_ID).dropDuplicates(RECORD_ID)
+    if not together:
+        return df.repartition(*record_id).dropDuplicates([*record_id])
+    side_by_side = Window.partitionBy(*together).orderBy(*order, *[c for c in record_id if c not in order])
+    copy = F.lag(F.lit(True), 1, False).over(side_by_side)
+    for c in record_id:
+        copy = copy & F.col(c).eqNullSafe(F.lag(c).over(side_by_side))
+    return df.withColumn("__copy", copy).where(~F.col("__copy")).drop("__copy")
 
 
 def topic_path(sf_dir: str, name: str) -> str:

@@ -52,3 +52,14 @@ def test_running_count_spreads_a_hot_key(spark):
     # no slice of the hot key holds more than the slice width
     biggest = df.where("key = 'hot'").groupBy(F.floor(F.col("offset") / 64)).count().agg(F.max("count")).first()[0]
     assert biggest <= 64
+
+
+def test_copies_count_once(spark):
+    rows = [(*r, r[1] % 2) for r in _rows()]
+    schema = "key string, offset bigint, v int, partition int"
+    prefixes = [Prefix("n", "count"), Prefix("s", "sum", F.col("v")), Prefix("m", "max", F.col("v")), Prefix("l", "last", F.col("v"))]
+    once = prefix_before(spark.createDataFrame(rows, schema), ["key"], ["offset"], offset_slice("offset", 64), prefixes)
+    copied = spark.createDataFrame(rows + rows[::5] + rows[::15], schema).repartition(7)
+    got = prefix_before(copied, ["key"], ["offset"], offset_slice("offset", 64), prefixes, ["partition", "offset"])
+    assert got.columns == once.columns
+    assert sorted(got.collect(), key=lambda r: r.offset) == sorted(once.collect(), key=lambda r: r.offset)

@@ -89,3 +89,13 @@ def test_pairs_meet_once_at_every_distance_from_a_bucket_border(spark, no_broadc
 
 def test_late_records_need_no_shuffle_to_remove_copies(spark, medium):
     assert not re.search(r"hashpartitioning\(partition#\d+, offset#", plan(users.stream_late_records(spark, medium)))
+
+
+def test_an_as_of_join_moves_each_record_once(spark, medium, no_broadcast):
+    df = frames.join_stream_table(spark, medium)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    moved = re.findall(r"(?<!\], )Exchange hashpartitioning\((.*?), \d+\), (\w+)", final)
+    assert [by for by, origin in moved if origin == "REPARTITION_BY_COL"] and "ReusedExchange" in final
+    # the others carry one row for each slice of a key
+    assert len(moved) == 3 and final.count("FileScan") == 2
