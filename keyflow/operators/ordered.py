table_to_changelog: count in the shuffle that removes copies

Symptom: table_to_changelog wrote 15 MB to shuffles for 0.32 million rows, but 187 MB for ten times as many.
Evidence: records were shuffled by offset to remove copies, then twice more by key and slice of the log, once for the counts inside a slice and once for the totals of slices. Records of one key lie apart after the first shuffle, so later ones compressed ever worse as keys were added.
Fix: copies are now removed where the records of a slice are sorted for counting, and both readers use that one shuffle. Its number of partitions stays as set for the session, because merged ones would need more memory to sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 572 -> 376 s, shuffle 2.00 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 285 -> 77 MB; at 6 GB of input CPU 2673 -> 1142 s, shuffle 12.70 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 565 -> 381 s, shuffle 1.86 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 285 -> 77 MB.

@@ -107,7 +107,10 @@ def prefix_before(df: DataFrame, keys: list[str], order: list[str], slice_col: C
     part = [*keys, SLICE]
     base = df.where(_all_not_null(keys)).withColumn(SLICE, slice_col)
     if record_id:
-        slices = base.where(_all_not_null([SLICE])).repartition(*part)
+        # Rows of one key compress so well that partitions merged up to a size in
+        # bytes would hold too many to sort; with a given number none are merged.
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = base.where(_all_not_null([SLICE])).repartition(partitions, *part)
         base = distinct_records(_for_two_readers(slices, part), record_id, part, order)
     else:
         base = _for_two_readers(base)
@@ -152,9 +155,10 @@ def _all_not_null(keys: list[str]) -> Column:
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[str], slice_col: Column,
-                  name: str = "count") -> DataFrame:
-    """1-based running number of each row within its key, in ``order``."""
-    out = prefix_before(df, keys, order, slice_col, [Prefix("__before", "count")])
+                  name: str = "count", record_id: Sequence[str] = ()) -> DataFrame:
+    """1-based running number of each row within its key, in ``order``;
+    ``record_id`` as in :func:`prefix_before`."""
+    out = prefix_before(df, keys, order, slice_col, [Prefix("__before", "count")], record_id)
     return out.withColumn(name, (F.col("__before") + 1).cast("bigint")).drop("__before")
 
 

@@ -8,6 +8,8 @@ event time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,12 +50,15 @@ def count_by_selector(df: DataFrame, selector: Column, name: str) -> DataFrame:
     return derived.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("count"))
 
 
-def count_changelog(df: DataFrame, slice_offsets: int = 1 << 18) -> DataFrame:
+def count_changelog(df: DataFrame, slice_offsets: int = 1 << 18, record_id: Sequence[str] = ()) -> DataFrame:
     """Every change of the per-key count table: one row per record with
     non-null key and value, count = the key's records up to this one in
-    offset order.  Offset slices keep a hot key spread over many tasks."""
+    offset order.  Offset slices keep a hot key spread over many tasks.
+
+    Expects distinct records, or with ``record_id`` removes the copies of a
+    record, which agree in these columns, where it counts."""
     kept = df.where(F.col("key").isNotNull() & F.col("value").isNotNull())
-    return running_count(kept, ["key"], LOG_ORDER, offset_slice("offset", slice_offsets), name="count")
+    return running_count(kept, ["key"], LOG_ORDER, offset_slice("offset", slice_offsets), "count", record_id)
 
 
 def with_previous(df: DataFrame, payload: list[str], name: str = "prev",

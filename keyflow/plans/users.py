@@ -156,7 +156,7 @@ def group_by_selector(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_to_changelog(spark: SparkSession, tables_dir: str, slice_offsets: int = 1 << 18) -> DataFrame:
     """Every change of the count-per-key table, in log order."""
     kept = _live(user_log(spark, tables_dir)).select("partition", "offset", "key")
-    return count_changelog(distinct_records(kept).withColumn("value", F.lit(True)), slice_offsets).select("key", "partition", "offset", "count")
+    return count_changelog(kept.withColumn("value", F.lit(True)), slice_offsets, RECORD_ID).select("key", "partition", "offset", "count")
 
 
 def table_latest_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:

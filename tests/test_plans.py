@@ -51,6 +51,10 @@ def test_ordered_work_is_sliced(spark, small):
     assert "Window" in p
 
 
+def test_a_changelog_needs_no_shuffle_to_remove_copies(spark, small):
+    assert not re.search(r"hashpartitioning\(partition#\d+, offset#", plan(users.table_to_changelog(spark, small)))
+
+
 @pytest.mark.parametrize("query", [users.table_to_changelog, users.stream_table_enrich, users.join_table_lookup, users.name_change_log])
 def test_a_topic_read_for_two_uses_is_scanned_and_shuffled_once(spark, medium, query):
     df = query(spark, medium)
@@ -96,6 +100,6 @@ def test_an_as_of_join_moves_each_record_once(spark, medium, no_broadcast):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     moved = re.findall(r"(?<!\], )Exchange hashpartitioning\((.*?), \d+\), (\w+)", final)
-    assert [by for by, origin in moved if origin == "REPARTITION_BY_COL"] and "ReusedExchange" in final
+    assert [by for by, origin in moved if origin == "REPARTITION_BY_NUM"] and "ReusedExchange" in final
     # the others carry one row for each slice of a key
     assert len(moved) == 3 and final.count("FileScan") == 2
