@@ -91,8 +91,9 @@ def test_pairs_meet_once_at_every_distance_from_a_bucket_border(spark, no_broadc
     assert sorted(map(tuple, got)) == [(i, j) for i, x in enumerate(times) for j, y in enumerate(times) if abs(x - y) <= 10]
 
 
-def test_late_records_need_no_shuffle_to_remove_copies(spark, medium):
-    assert not re.search(r"hashpartitioning\(partition#\d+, offset#", plan(users.stream_late_records(spark, medium)))
+@pytest.mark.parametrize("query", [users.stream_late_records, frames.join_stream_window])
+def test_interval_joins_need_no_shuffle_to_remove_copies(spark, medium, query):
+    assert not re.search(r"hashpartitioning\(partition#\d+, offset#", plan(query(spark, medium)))
 
 
 def test_an_as_of_join_moves_each_record_once(spark, medium, no_broadcast):
